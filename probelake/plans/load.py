@@ -130,37 +130,48 @@ def _write_summary(lake: Lake, tables: InputTables, staged: DataFrame, pairs: Da
     log.info("load %s: %s pairs, %s keys, %s records", run_id, totals[2], totals[0], totals[1])
 
 
-def lake_pairs(lake: Lake, table: str) -> set[tuple[str, str]]:
-    """Pairs that currently have a folder in a lake table (bounded: tests x batches)."""
+def _lake_leaves(lake: Lake, table: str, wanted: DataFrame) -> set[tuple]:
+    """Partition folders a lake table holds for the wanted pairs (bounded: pairs x months)."""
+    cols = list(_partitions(table))
     try:
-        df = lake.read(table).select(*BY).distinct()
-        return {(r["test_name"], r["batch"]) for r in df.collect()}
+        df = lake.read(table).join(wanted, list(BY), "left_semi").select(*cols).distinct()
+        return {tuple(r) for r in df.collect()}
     except AnalysisException:
         return set()
 
 
+def _leaf_path(lake: Lake, table: str, leaf: tuple) -> str:
+    path = lake.pair_path(table, leaf[0], leaf[1])
+    for name, value in zip(TIME_PARTS, leaf[2:]):
+        path += f"/{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+    return path
+
+
 def replace_pairs(lake: Lake, staged: DataFrame, pairs: Iterable[tuple[str, str]]) -> None:
     """Make the three tables of each pair exactly what ``staged`` gives.
 
-    Pairs that already hold data are first emptied by overwriting their
-    folder with no rows (this also drops stale time partitions); then one
-    dynamic-overwrite write per table replaces every pair that has rows.
-    Pairs without rows end as readable empty folders.
+    One dynamic-overwrite write per table replaces every partition folder
+    that receives rows.  Folders of the listed pairs that receive none now
+    (a pair without records, or a time dimension month no longer present)
+    are overwritten with an empty file first, so nothing stale survives.
+    On an unchanged rerun there are no such folders.
     """
     spark = staged.sparkSession
     pairs = sorted(set(pairs))
-    for table in TABLES:
-        existing = lake_pairs(lake, table)
-        if not existing:
-            write_partitioned(_empty(spark, table), lake.path(table), _partitions(table), mode="append")
-        body = _empty(spark, table).drop(*BY)
-        for test_name, batch in pairs:
-            if (test_name, batch) in existing:
-                write_batch(body, lake.pair_path(table, test_name, batch),
-                            TIME_PARTS if table == "start_time_table" else ())
     wanted = spark.createDataFrame(pairs, "test_name string, batch string")
     rows = staged.join(wanted, list(BY), "left_semi")
-    for table, df in _tables_of(rows).items():
+    new_tables = _tables_of(rows)
+    for table, df in new_tables.items():
+        cols = list(_partitions(table))
+        old = _lake_leaves(lake, table, wanted)
+        if not old:
+            write_partitioned(_empty(spark, table), lake.path(table), _partitions(table), mode="append")
+            continue
+        fresh = {tuple(r) for r in df.select(*cols).distinct().collect()}
+        body = _empty(spark, table).drop(*cols)
+        for leaf in sorted(old - fresh, key=str):
+            write_batch(body, _leaf_path(lake, table, leaf))
+    for table, df in new_tables.items():
         write_partitioned(df, lake.path(table), _partitions(table), mode="overwrite", dynamic=True)
 
 

@@ -29,11 +29,13 @@ def country_population(population: DataFrame, country_codes: DataFrame) -> DataF
     return join_checked(population, codes, population["iso_code_3"] == codes["alpha_3"], "inner")
 
 
-RANK_ORDER = (
-    F.col("value").desc_nulls_last(),
-    F.col("alpha_3").asc_nulls_last(),
-    F.col("alpha_2").asc_nulls_last(),
-)
+def rank_order() -> list:
+    """Population descending (NULLs last), then alpha-3 and alpha-2 codes."""
+    return [
+        F.col("value").desc_nulls_last(),
+        F.col("alpha_3").asc_nulls_last(),
+        F.col("alpha_2").asc_nulls_last(),
+    ]
 
 
 def top_countries(population: DataFrame, country_codes: DataFrame, year: int = 2019, n: int = 10) -> DataFrame:
@@ -43,13 +45,13 @@ def top_countries(population: DataFrame, country_codes: DataFrame, year: int = 2
     on one task.
     """
     joined = country_population(population.where(F.col("year") == year), country_codes)
-    return joined.orderBy(*RANK_ORDER).limit(n).select("alpha_2")
+    return joined.orderBy(*rank_order()).limit(n).select("alpha_2")
 
 
 def top_n_by_year(population: DataFrame, country_codes: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most populous countries of every year, ranked as the report ranks them."""
     joined = country_population(population, country_codes)
-    rank = F.row_number().over(Window.partitionBy("year").orderBy(*RANK_ORDER))
+    rank = F.row_number().over(Window.partitionBy("year").orderBy(*rank_order()))
     return (
         joined.select(
             F.col("year").cast("int").alias("year"),
