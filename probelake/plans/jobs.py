@@ -31,9 +31,11 @@ from probelake.sources.manifest import lines_of_keys, require_objects
 from probelake.operators.sinks import write_single_csv
 from probelake.plans import load as L
 from probelake.plans import report as R
-from probelake.schemas import BASE_NAMES, START_TIME
+from probelake.schemas import BASE_NAMES, FACT_COLUMNS, START_TIME
 from probelake.sources.lake import Lake, read_legacy_batches
 from probelake.sources.tables import InputTables
+from probelake.streaming import arrivals as S
+from probelake.streaming import jobs as SJ
 
 # Pair the single-batch jobs load when run without arguments.
 DEFAULT_TEST = "http_requests"
@@ -543,3 +545,59 @@ def run_batch_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = out.join(part, by, "left")
     return out.select(*by, "keys", "lines", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                                 for c in ("records", "facts", "times", "reports")])
+
+
+# --- streaming -----------------------------------------------------------------
+
+
+def _replay(spark: SparkSession, tables_dir: str, start, slices: int = 6) -> str:
+    """Land the listed files in upload order and run the streaming job over them.
+
+    The files land in ``slices`` groups; the queries started by ``start``
+    (a function of the arrival stream and an output folder) run after the
+    first half has landed, stop, and restart from their checkpoints after
+    the rest has landed, as a stopped job would.  Returns the output folder.
+    """
+    tables = _setup(spark, tables_dir)
+    run = new_run_folder(spark, "stream")
+    landing, out = f"{run}/landing", f"{run}/out"
+    data = S.arrivals(tables)
+    edges = [None, *S.slice_bounds(tables, slices), None]
+    groups = list(zip(edges[:-1], edges[1:]))
+    half = max(1, len(groups) // 2)
+    for part in (groups[:half], groups[half:]):
+        for lower, upper in part:
+            S.land_files(data, landing, lower, upper)
+        for query in start(SJ.stream_records(S.arrival_stream(spark, landing)), out):
+            query.awaitTermination()
+    return out
+
+
+def run_streaming_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts loaded continuously from arriving files, one row per distinct fact and test."""
+    out = _replay(spark, tables_dir, SJ.fact_streams)
+    return spark.read.parquet(f"{out}/test_table").select("test_name", *FACT_COLUMNS)
+
+
+def run_streaming_counts_by_country_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly record counts per test and country, windows closing 48 hours after they end."""
+    out = _replay(spark, tables_dir, lambda recs, o: [SJ.hourly_partials(recs, o)])
+    return SJ.hourly_counts(spark, out)
+
+
+def run_streaming_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records arriving after their hourly window closed, per test and upload month."""
+    out = _replay(spark, tables_dir, lambda recs, o: [SJ.late_partials(recs, o)])
+    return SJ.late_counts(spark, out)
+
+
+def run_streaming_dedup_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each measurement id once, from the earliest file holding it."""
+    out = _replay(spark, tables_dir, lambda recs, o: [SJ.first_arrivals(recs, o)])
+    return SJ.emitted(spark, out)
+
+
+def run_streaming_bootstrap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily per-country alerts when most vanilla_tor bootstraps fail."""
+    out = _replay(spark, tables_dir, lambda recs, o: [SJ.bootstrap_records(recs, o)])
+    return SJ.bootstrap_alerts(spark, out)
