@@ -1,16 +1,13 @@
 """Models over measurements: volume forecasts, country clusters, bootstrap success.
 
-Features are built with DataFrame aggregations; fitting uses Spark MLlib,
-which trains on the executors over the distributed feature rows.
+Features and estimators are DataFrame aggregations; clustering uses Spark
+MLlib, which trains on the executors over the distributed feature rows.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,40 +117,39 @@ def country_profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) ->
     return out.select("probe_cc", F.col("prediction").cast("int").alias("cluster"), *PROFILE_COLUMNS)
 
 
-def vanilla_tor_success_model(vt_keys: DataFrame, split: str = "2020-01-01 00:00:00") -> DataFrame:
-    """Train a logistic model of bootstrap success before ``split``, score rows after it.
+def vanilla_tor_success_model(vt_keys: DataFrame, split: str = "2020-01-01 00:00:00", strength: float = 5.0,
+                              ) -> DataFrame:
+    """Learn bootstrap success before ``split`` and score the rows on or after it.
 
-    Features: country, network, transport, tor version, the country and
-    transport pair (one-hot, unseen values kept apart), timeout, hour and
-    month.  Outcome fields (error, log, progress) are never used.
+    The model is a hierarchical, smoothed success rate: the rate of the
+    row's (country, transport, tor version) in training, shrunk towards its
+    (country, transport) rate, which is shrunk towards the transport's rate
+    and that towards the overall rate, each with ``strength`` pseudo-rows.
+    Unseen combinations fall back to the next level.  Training is a handful
+    of grouped aggregates joined back to the scored rows, so it scales with
+    the data.  Outcome fields (error, log, progress) are never used.
     """
     df = vt_keys.where(F.col("success").isNotNull() & _mst().isNotNull())
-    cat = {
-        "probe_cc": F.coalesce(F.col("probe_cc"), F.lit("?")),
-        "probe_asn": F.coalesce(F.col("probe_asn"), F.lit("?")),
-        "transport_name": F.coalesce(F.col("transport_name"), F.lit("?")),
-        "tor_version": F.coalesce(F.col("tor_version"), F.lit("?")),
-        "cc_transport": F.concat_ws("|", F.coalesce(F.col("probe_cc"), F.lit("?")),
-                                    F.coalesce(F.col("transport_name"), F.lit("?"))),
+    keys = {
+        "cc": F.coalesce(F.col("probe_cc"), F.lit("")),
+        "transport": F.coalesce(F.col("transport_name"), F.lit("")),
+        "version": F.coalesce(F.col("tor_version"), F.lit("")),
     }
-    df = df.select(
-        "id", "success", _mst(),
-        *[v.alias(f"c_{k}") for k, v in cat.items()],
-        F.log1p(F.coalesce(F.col("timeout"), F.lit(0)).cast("double")).alias("timeout_log"),
-        F.hour(_mst()).cast("double").alias("hour"),
-        F.month(_mst()).cast("double").alias("month_of_year"),
-        F.col("success").cast("double").alias("label"),
-    )
+    df = df.select("id", "success", _mst(), *[v.alias(k) for k, v in keys.items()],
+                   F.col("success").cast("double").alias("y"))
     cutoff = F.to_timestamp(F.lit(split))
     train = df.where(_mst() < cutoff)
     score = df.where(_mst() >= cutoff)
-    names = list(cat)
-    indexers = [StringIndexer(inputCol=f"c_{n}", outputCol=f"i_{n}", handleInvalid="keep") for n in names]
-    encoder = OneHotEncoder(inputCols=[f"i_{n}" for n in names], outputCols=[f"v_{n}" for n in names],
-                            handleInvalid="keep", dropLast=False)
-    assembler = VectorAssembler(inputCols=[f"v_{n}" for n in names] + ["timeout_log", "hour", "month_of_year"],
-                                outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=100)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
-    scored = model.transform(score)
-    return scored.select("id", "success", vector_to_array("probability")[1].alias("probability"))
+    overall = train.agg(F.coalesce(F.avg("y"), F.lit(0.5)).alias("p0")).withColumn("_one", F.lit(1))
+    levels = [["transport"], ["cc", "transport"], ["cc", "transport", "version"]]
+    stats = [train.groupBy(*cols).agg(F.sum("y").alias(f"s{i}"), F.count("*").alias(f"n{i}"))
+             for i, cols in enumerate(levels, start=1)]
+    out = score.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one")
+    for cols, st in zip(levels, stats):
+        out = out.join(st, cols, "left")
+    prior = F.col("p0")
+    for i in range(1, len(levels) + 1):
+        s_i = F.coalesce(F.col(f"s{i}"), F.lit(0.0))
+        n_i = F.coalesce(F.col(f"n{i}"), F.lit(0))
+        prior = (s_i + F.lit(strength) * prior) / (n_i + F.lit(strength))
+    return out.select("id", "success", prior.alias("probability"))

@@ -137,13 +137,14 @@ def run_consolidate_lake(spark: SparkSession, tables_dir: str, test_name: str =
 def run_population_report(spark: SparkSession, tables_dir: str, year: int = 2019, n: int = 10) -> DataFrame:
     """http_requests measurements per year of the n most populous countries and ZZ.
 
-    Loads the http_requests lake, consolidates it, counts, and writes the
-    report as one sorted CSV file in the lake folder.
+    Loads the http_requests lake, reads its facts and time dimension over
+    all batches, counts, and writes the report as one sorted CSV file in
+    the lake folder.
     """
     tables = _setup(spark, tables_dir)
     lake = _lake(spark)
     L.load_history(tables, lake, tests=["http_requests"])
-    facts = L.consolidate_lake(lake, "http_requests")
+    facts = L.facts_with_year(*L.consolidated(lake, "http_requests"))
     codes = R.report_codes(tables.population, tables.country_codes, year, n)
     report = R.population_report(facts, codes)
     path = f"{lake.root}/csv/population_http_requests.csv"

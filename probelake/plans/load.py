@@ -94,12 +94,17 @@ def configured_pairs(tables: InputTables, tests: Sequence[str], batches: Sequenc
     return batch_df.select(F.explode(F.array(*[F.lit(t) for t in tests])).alias("test_name"), "batch")
 
 
-def _write_log(lake: Lake, pairs: DataFrame, run_id: str, table: str, status: str = "ok") -> None:
+def _write_log(lake: Lake, pairs: DataFrame, run_id: str, tables: Sequence[str] = TABLES, status: str = "ok") -> None:
+    """Record that ``tables`` of every pair were written, after the writes finished.
+
+    A load that stops before this leaves its pairs unrecorded, so a resumed
+    load writes them again.
+    """
     rows = pairs.select(
         F.lit(run_id).alias("run_id"),
         "test_name",
         "batch",
-        F.lit(table).alias("table_name"),
+        F.explode(F.array(*[F.lit(t) for t in tables])).alias("table_name"),
         F.current_timestamp().alias("finished_at"),
         F.lit(status).alias("status"),
     )
@@ -126,8 +131,7 @@ def _write_summary(lake: Lake, tables: InputTables, staged: DataFrame, pairs: Da
         )
     )
     summary.coalesce(1).write.mode("append").parquet(lake.summary_path())
-    totals = summary.agg(F.sum("keys"), F.sum("records"), F.count("*")).first()
-    log.info("load %s: %s pairs, %s keys, %s records", run_id, totals[2], totals[0], totals[1])
+    log.info("load %s: keys and records per batch appended to %s", run_id, lake.summary_path())
 
 
 def _lake_leaves(lake: Lake, table: str, wanted: DataFrame) -> set[tuple]:
@@ -211,8 +215,7 @@ def load_history(
         _replace_tests(lake, staged, tests)
     else:
         replace_pairs(lake, staged, [(r[0], r[1]) for r in pairs.collect()])
-    for table in TABLES:
-        _write_log(lake, pairs, run_id, table)
+    _write_log(lake, pairs, run_id)
     _write_summary(lake, tables, staged, pairs, run_id, tests, batches)
     out = lake.read("test_table").join(pairs, list(BY), "left_semi")
     return out.select(*BY, *FACT_COLUMNS)
@@ -244,8 +247,7 @@ def load_pairs(
     staged = stage(tables, lake, run_id, tests, batches, keys, encoding)
     staged = staged.join(wanted, list(BY), "left_semi")
     replace_pairs(lake, staged, pairs)
-    for table in TABLES:
-        _write_log(lake, wanted, run_id, table)
+    _write_log(lake, wanted, run_id)
     _write_summary(lake, tables, staged, wanted, run_id, tests, batches)
     if not pairs:
         return spark.createDataFrame([], lake_schema("test_table"))
@@ -296,8 +298,7 @@ def resume_load(tables: InputTables, lake: Lake, load_log: DataFrame, tests: Seq
     todo_list = [(r["test_name"], r["batch"]) for r in todo.collect()]
     load_pairs(tables, lake, todo_list, encoding=encoding)
     skipped = configured.join(done, list(BY), "left_semi")
-    for table in TABLES:
-        _write_log(lake, skipped, "resumed", table)
+    _write_log(lake, skipped, "resumed")
     return tables.spark.createDataFrame(todo_list, "test_name string, batch string")
 
 
@@ -332,6 +333,25 @@ def incremental_load(tables: InputTables, lake: Lake, watermark: str, tests: Seq
     return added
 
 
+def facts_with_year(fact: DataFrame, times: DataFrame) -> DataFrame:
+    """Facts joined to a time dimension on the measurement start time, adding ``year``.
+
+    A left join: facts without a start time keep a NULL year.  Both sides
+    grow with the data, so the planner chooses the join (sort-merge, with
+    adaptive skew splitting of the NULL-time group).
+    """
+    years = times.select(F.col("start_time"), F.col("year"))
+    joined = fact.join(years, fact["measurement_start_time"] == years["start_time"], "left")
+    return joined.select(*FACT_COLUMNS, "year")
+
+
+def consolidated(lake: Lake, test_name: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct facts and distinct time dimension rows of a test over all batches."""
+    fact = lake.read("test_table", test_name).select(*FACT_COLUMNS).distinct()
+    times = lake.read("start_time_table", test_name).select(*START_TIME.fieldNames()).distinct()
+    return fact, times
+
+
 def consolidate_lake(lake: Lake, test_name: str = "http_requests", out: str | None = None) -> DataFrame:
     """One deduplicated fact table and time dimension of a test, for reporting.
 
@@ -342,13 +362,9 @@ def consolidate_lake(lake: Lake, test_name: str = "http_requests", out: str | No
     """
     spark = lake.spark
     out = out or f"{lake.root.rstrip('/')}/consolidated/{test_name}"
-    fact = lake.read("test_table", test_name).select(*FACT_COLUMNS).distinct()
-    times = lake.read("start_time_table", test_name).select(*START_TIME.fieldNames()).distinct()
+    fact, times = consolidated(lake, test_name)
     fact.write.mode("overwrite").parquet(f"{out}/test_table")
     write_partitioned(times, f"{out}/start_time_table", TIME_PARTS)
     fact = spark.read.schema(FACT).parquet(f"{out}/test_table")
     times = spark.read.schema(START_TIME).parquet(f"{out}/start_time_table")
-    years = times.select(F.col("start_time"), F.col("year"))
-    joined = fact.join(years, fact["measurement_start_time"] == years["start_time"], "left")
-    return joined.select(*FACT_COLUMNS, "year")
-
+    return facts_with_year(fact, times)

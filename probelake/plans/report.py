@@ -30,11 +30,12 @@ def country_population(population: DataFrame, country_codes: DataFrame) -> DataF
 
 
 def rank_order() -> list:
-    """Population descending (NULLs last), then alpha-3 and alpha-2 codes."""
+    """Population descending (NULLs last), then alpha-3 and alpha-2 codes, then name."""
     return [
         F.col("value").desc_nulls_last(),
         F.col("alpha_3").asc_nulls_last(),
         F.col("alpha_2").asc_nulls_last(),
+        F.col("name").asc_nulls_last(),
     ]
 
 
@@ -87,3 +88,19 @@ def population_report(facts_with_year: DataFrame, codes: DataFrame) -> DataFrame
         F.broadcast(codes.select(F.col("alpha_2").alias("probe_cc")).distinct()), "probe_cc", "left_semi"
     )
     return kept.groupBy("probe_cc", F.col("year").cast("int").alias("year")).agg(F.count("*").alias("count"))
+
+
+# The yearly top-n ranking in SQL over the tables population and country_codes (n = 10).
+TOP_N_BY_YEAR_SQL = """
+WITH joined AS (
+  SELECT p.year, c.alpha_2, c.alpha_3, c.name, p.value
+  FROM population p JOIN (SELECT DISTINCT * FROM country_codes) c ON p.iso_code_3 = c.alpha_3
+), ranked AS (
+  SELECT CAST(year AS INTEGER) AS year,
+         CAST(row_number() OVER (PARTITION BY year ORDER BY value DESC NULLS LAST, alpha_3 ASC NULLS LAST,
+                                 alpha_2 ASC NULLS LAST, name ASC NULLS LAST) AS INTEGER) AS rank,
+         alpha_2, alpha_3, name, CAST(value AS DOUBLE) AS value
+  FROM joined
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
