@@ -68,7 +68,9 @@ def stratified_sample(dm: DataFrame, fraction: float = 0.01, seed: int = 42, str
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in BASE_NAMES], F.col("test_keys_json"))
     # stratum label that keeps NULL apart from every value
     label = F.concat(F.col(strata).isNull().cast("string"), F.coalesce(F.col(strata), F.lit("")))
-    df = dm.withColumn("_key", key).withColumn("_s", label)
+    # the rows are read several times below; one reliable checkpoint in the
+    # shared folder keeps them from being re-derived for every read
+    df = dm.withColumn("_key", key).withColumn("_s", label).checkpoint(eager=True)
     sizes = df.groupBy("_s").agg(F.count("*").alias("_n"))
     sizes = sizes.withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_n") * fraction)).cast("long"))
     # keep probability with head room of 4 standard deviations plus 16 rows

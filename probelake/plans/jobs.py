@@ -26,6 +26,7 @@ from probelake.operators.measurements import (
     measurements_of,
     selection,
 )
+from probelake.operators.parse import typed_test_keys
 from probelake.operators.star import fact_table, report_table, start_time_table
 from probelake.sources.manifest import lines_of_keys, require_objects
 from probelake.operators.sinks import write_single_csv
@@ -377,9 +378,14 @@ def run_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_country_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """k-means clusters of countries by their interference profile."""
     tables = _setup(spark, tables_dir)
+    dm = distinct_measurements(tables).checkpoint(eager=True)
+
+    def of(test_name: str) -> DataFrame:
+        rows = dm.where(F.col("test_name") == test_name)
+        return rows.select(*BASE_NAMES, typed_test_keys(test_name).alias("test_keys")).select(*BASE_NAMES, "test_keys.*")
+
     profiles = Mo.country_profiles(
-        _keys_of(tables, "http_requests"), _keys_of(tables, "tor"), _keys_of(tables, "vanilla_tor"),
-        _keys_of(tables, "psiphon"), _keys_of(tables, "meek_fronted_requests_test"),
+        of("http_requests"), of("tor"), of("vanilla_tor"), of("psiphon"), of("meek_fronted_requests_test"),
     )
     return Mo.country_profile_clusters(profiles, k)
 
@@ -551,7 +557,7 @@ def run_batch_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streaming -----------------------------------------------------------------
 
 
-def _replay(spark: SparkSession, tables_dir: str, start, slices: int = 6) -> str:
+def _replay(spark: SparkSession, tables_dir: str, start, slices: int = 4) -> str:
     """Land the listed files in upload order and run the streaming job over them.
 
     The files land in ``slices`` groups; the queries started by ``start``
