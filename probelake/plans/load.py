@@ -368,3 +368,20 @@ def consolidate_lake(lake: Lake, test_name: str = "http_requests", out: str | No
     fact = spark.read.schema(FACT).parquet(f"{out}/test_table")
     times = spark.read.schema(START_TIME).parquet(f"{out}/start_time_table")
     return facts_with_year(fact, times)
+
+
+# The pairs a resumed load writes, in SQL over the tables key_manifest and load_log.
+RESUME_PAIRS_SQL = """
+WITH pairs AS (
+  SELECT unnest(['http_requests', 'meek_fronted_requests_test', 'psiphon', 'tor', 'vanilla_tor']) AS test_name, batch
+  FROM (SELECT DISTINCT batch FROM key_manifest)
+), done AS (
+  SELECT test_name, batch
+  FROM (SELECT DISTINCT test_name, batch, table_name FROM load_log
+        WHERE status = 'ok' AND table_name IN ('test_table', 'start_time_table', 'report_table'))
+  GROUP BY test_name, batch HAVING COUNT(*) = 3
+)
+SELECT test_name, batch FROM pairs
+EXCEPT
+SELECT test_name, batch FROM done
+"""

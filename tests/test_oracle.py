@@ -12,6 +12,7 @@ import pytest
 import brute
 from probelake.operators.quality import MANIFEST_FINDINGS_SQL
 from probelake.plans import jobs
+from probelake.plans.load import RESUME_PAIRS_SQL
 from probelake.plans.report import TOP_N_BY_YEAR_SQL
 
 
@@ -204,3 +205,9 @@ def test_success_model_beats_group_rates(spark, folder, measurements):
         return wins / (len(pos) * len(neg))
 
     assert auc(model) >= auc(base) - 0.01
+
+
+def test_resume_pairs_match_sql(spark, folder):
+    want = sorted(_duck(folder, RESUME_PAIRS_SQL, ["key_manifest", "load_log"]))
+    got = sorted(tuple(r) for r in jobs.run_resume_load(spark, folder).collect())
+    assert got == want
