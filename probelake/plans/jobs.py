@@ -517,6 +517,12 @@ def run_upload_delay_by_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def run_load_log_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest outcome per test, batch and table of the load log, with runs and failures."""
+    tables = _setup(spark, tables_dir)
+    return Q.load_log_status(tables.load_log)
+
+
 def run_fact_time_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the history, then list fact and time dimension mismatches per batch."""
     tables = _setup(spark, tables_dir)
