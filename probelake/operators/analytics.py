@@ -180,21 +180,33 @@ def measurements_by_test_month(dm: DataFrame) -> DataFrame:
 def conflicting_measurement_ids(dm: DataFrame) -> DataFrame:
     """Ids carried by more than one distinct record, with the base fields that differ.
 
-    Ids with a single record are removed by a count first, so the per-field
-    sets are only built for the few ids in conflict.
+    Each record is unpivoted into (id, field, value) rows; the distinct
+    values per field are counted with shuffles keyed by the value as well,
+    so even an id shared by a large share of all rows is spread over many
+    tasks.  Only ids with several records are unpivoted.
     """
     df = dm.where(F.col("id").isNotNull())
-    many = df.groupBy("id").count().where(F.col("count") > 1).select("id")
-    conflicted = df.join(many, "id", "left_semi")
-    names = sorted(n for n in BASE_NAMES)
-    aggs = [F.size(F.collect_set(F.array(F.col(n).cast("string")))).alias(f"_n_{n}") for n in names]
-    out = conflicted.groupBy("id").agg(
-        F.count("*").alias("versions"),
-        F.sort_array(F.collect_set("test_name")).alias("tests"),
-        *aggs,
-    )
-    fields = F.filter(F.array(*[F.when(F.col(f"_n_{n}") > 1, F.lit(n)) for n in names]), lambda x: x.isNotNull())
-    return out.select("id", "versions", fields.alias("fields"), "tests")
+    many = df.groupBy("id").agg(F.count("*").alias("versions")).where(F.col("versions") > 1)
+    conflicted = df.join(many.select("id"), "id", "left_semi")
+    names = sorted(n for n in BASE_NAMES if n != "id")
+    # a value is kept as a one-element array so that NULL counts as a value
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("field"), F.array(F.col(n).cast("string")).alias("value")) for n in names
+    ])).alias("c")
+    values = conflicted.select("id", cells).select("id", "c.field", "c.value").distinct()
+    differing = (
+        values.groupBy("id", "field").count().where(F.col("count") > 1)
+        .groupBy("id").agg(F.sort_array(F.collect_list("field")).alias("fields"))
+    )
+    tests = values.where(F.col("field") == "test_name").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.col("value")[0])).alias("tests")
+    )
+    out = many.join(differing, "id", "left").join(tests, "id", "left")
+    return out.select(
+        "id", "versions",
+        F.coalesce(F.col("fields"), F.array().cast("array<string>")).alias("fields"),
+        "tests",
+    )
 
 
 def test_start_gap_stats(dm: DataFrame) -> DataFrame:

@@ -336,13 +336,15 @@ def incremental_load(tables: InputTables, lake: Lake, watermark: str, tests: Seq
 def facts_with_year(fact: DataFrame, times: DataFrame) -> DataFrame:
     """Facts joined to a time dimension on the measurement start time, adding ``year``.
 
-    A left join: facts without a start time keep a NULL year.  Both sides
-    grow with the data, so the planner chooses the join (sort-merge, with
-    adaptive skew splitting of the NULL-time group).
+    Facts without a start time keep a NULL year.  They skip the join, so the
+    NULL group (which can be large) never lands in one join partition; the
+    rest is an equi-join the planner chooses for the sizes at hand.
     """
-    years = times.select(F.col("start_time"), F.col("year"))
-    joined = fact.join(years, fact["measurement_start_time"] == years["start_time"], "left")
-    return joined.select(*FACT_COLUMNS, "year")
+    years = times.where(F.col("start_time").isNotNull()).select(F.col("start_time"), F.col("year"))
+    timed = fact.where(F.col("measurement_start_time").isNotNull())
+    joined = timed.join(years, timed["measurement_start_time"] == years["start_time"], "left")
+    untimed = fact.where(F.col("measurement_start_time").isNull()).withColumn("year", F.lit(None).cast("int"))
+    return joined.select(*FACT_COLUMNS, "year").unionByName(untimed.select(*FACT_COLUMNS, "year"))
 
 
 def consolidated(lake: Lake, test_name: str) -> tuple[DataFrame, DataFrame]:
