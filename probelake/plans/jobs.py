@@ -572,6 +572,7 @@ def _replay(spark: SparkSession, tables_dir: str, start, slices: int = 4) -> str
     the rest has landed, as a stopped job would.  Returns the output folder.
     """
     tables = _setup(spark, tables_dir)
+    SJ.prefer_rocksdb_state(spark)
     run = new_run_folder(spark, "stream")
     landing, out = f"{run}/landing", f"{run}/out"
     data = S.arrivals(tables)
