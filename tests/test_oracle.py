@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 import brute
-from probelake.operators.quality import MANIFEST_FINDINGS_SQL
+from probelake.operators.quality import ENCODING_FINDINGS_SQL, MANIFEST_FINDINGS_SQL
 from probelake.plans import jobs
 from probelake.plans.load import RESUME_PAIRS_SQL
 from probelake.plans.report import TOP_N_BY_YEAR_SQL
@@ -211,3 +211,9 @@ def test_resume_pairs_match_sql(spark, folder):
     want = sorted(_duck(folder, RESUME_PAIRS_SQL, ["key_manifest", "load_log"]))
     got = sorted(tuple(r) for r in jobs.run_resume_load(spark, folder).collect())
     assert got == want
+
+
+def test_encoding_findings_match_sql(spark, folder):
+    want = sorted(_duck(folder, ENCODING_FINDINGS_SQL, ["measurement_lines", "key_manifest"]))
+    got = sorted(tuple(r) for r in jobs.run_encoding_errors(spark, folder).collect())
+    assert got == want
