@@ -607,7 +607,7 @@ def run_streaming_late_records(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_streaming_dedup_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each measurement id once, from the earliest file holding it."""
-    out = _replay(spark, tables_dir, lambda recs, o: [SJ.first_arrivals(recs, o)])
+    out = _replay(spark, tables_dir, SJ.first_arrivals)
     return SJ.emitted(spark, out)
 
 
