@@ -217,3 +217,58 @@ def test_encoding_findings_match_sql(spark, folder):
     want = sorted(_duck(folder, ENCODING_FINDINGS_SQL, ["measurement_lines", "key_manifest"]))
     got = sorted(tuple(r) for r in jobs.run_encoding_errors(spark, folder).collect())
     assert got == want
+
+
+def _batch_records(folder):
+    """(test, batch) -> records of that pair, plain Python."""
+    manifest = brute.read(folder, "key_manifest")
+    out = {}
+    for t in brute.TESTS:
+        for b in sorted({m["batch"] for m in manifest if f"-{t}-" in m["key"]}):
+            out[(t, b)] = brute.records(folder, t, b)
+    return out
+
+
+def test_batch_load_summary(spark, folder):
+    manifest = brute.read(folder, "key_manifest")
+    line_counts = collections.Counter(r["key"] for r in brute.read(folder, "measurement_lines"))
+    want = {}
+    for (t, b), recs in _batch_records(folder).items():
+        listed = [m["key"] for m in manifest if m["batch"] == b and f"-{t}-" in m["key"]]
+        facts = {(r["id"], r["measurement_start_time"], r["test_start_time"], r["probe_cc"], r["probe_asn"],
+                  r["report_id"]) for r in recs}
+        times = {r["measurement_start_time"] for r in recs} | {r["test_start_time"] for r in recs}
+        reports = {(r["report_id"], r["report_filename"]) for r in recs}
+        want[(t, b)] = (len(listed), sum(line_counts[k] for k in listed), len(recs), len(facts), len(times),
+                        len(reports))
+    got = {(r["test_name"], r["batch"]): tuple(r)[2:] for r in jobs.run_batch_load_summary(spark, folder).collect()}
+    assert got == want
+
+
+def test_late_and_duplicate_measurements(spark, folder):
+    late = collections.defaultdict(lambda: [0, set()])
+    copies = collections.defaultdict(lambda: [0, set(), set()])
+    for (t, b), recs in _batch_records(folder).items():
+        year, month = int(b[:4]), int(b[5:7])
+        for r in recs:
+            fields = tuple(r[n] for n, _ in brute.BASE) + (r["test_keys"],)
+            c = copies[fields]
+            c[0] += 1
+            c[1].add(r["key"])
+            c[2].add(b)
+            mst = r["measurement_start_time"]
+            if mst is None:
+                continue
+            delay = year * 12 + month - (mst.year * 12 + mst.month)
+            if delay > 0:
+                entry = late[(t, b, delay)]
+                entry[0] += 1
+                if r["id"] is not None:
+                    entry[1].add(r["id"])
+    want_late = {k: (v[0], len(v[1])) for k, v in late.items()}
+    got_late = {(r["test_name"], r["batch"], r["delay_months"]): (r["records"], r["distinct_ids"])
+                for r in jobs.run_late_measurements(spark, folder).collect()}
+    assert got_late == want_late
+    want_dup = sorted(((f[2], f[0], f[3], n, len(k), len(b)) for f, (n, k, b) in copies.items() if n > 1), key=repr)
+    got_dup = sorted((tuple(r) for r in jobs.run_duplicate_measurements(spark, folder).collect()), key=repr)
+    assert got_dup == want_dup
