@@ -272,3 +272,44 @@ def test_late_and_duplicate_measurements(spark, folder):
     want_dup = sorted(((f[2], f[0], f[3], n, len(k), len(b)) for f, (n, k, b) in copies.items() if n > 1), key=repr)
     got_dup = sorted((tuple(r) for r in jobs.run_duplicate_measurements(spark, folder).collect()), key=repr)
     assert got_dup == want_dup
+
+
+def test_population_report(spark, folder, measurements):
+    codes = {tuple(sorted(c.items())) for c in brute.read(folder, "country_codes")}
+    codes = [dict(c) for c in codes]
+    joined = [(p["value"], c["alpha_3"], c["alpha_2"]) for p in brute.read(folder, "population") if p["year"] == 2019
+              for c in codes if c["alpha_3"] == p["iso_code_3"]]
+    joined.sort(key=lambda x: (x[0] is None, -(x[0] or 0), x[1] is None, x[1] or "", x[2] is None, x[2] or ""))
+    keep = {a2 for _, _, a2 in joined[:10]} | {"ZZ"}
+    want = collections.Counter()
+    for t, _id, mst, _tst, cc, _asn, _rep in _facts(measurements):
+        if t == "http_requests" and mst is not None and cc in keep:
+            want[(cc, mst.year)] += 1
+    got = {(r["probe_cc"], r["year"]): r["count"] for r in jobs.run_population_report(spark, folder).collect()}
+    assert got == dict(want)
+
+
+def test_quarantine(spark, folder):
+    manifest = brute.read(folder, "key_manifest")
+    keys = {m["key"] for m in manifest if "-http_requests-" in m["key"]}
+    want = {}
+    for row in brute.read(folder, "measurement_lines"):
+        if row["key"] not in keys:
+            continue
+        reasons = []
+        for kind, obj in brute.elements(row["line"]):
+            if kind != "obj":
+                reasons.append(kind)
+                continue
+            try:
+                rec = brute.typed(obj, "http_requests")
+            except brute.Bad:
+                reasons.append("bad_type")
+                continue
+            if rec["test_name"] != "http_requests":
+                reasons.append("other_test")
+        if reasons:
+            order = ["not_json", "not_object", "bad_type", "other_test"]
+            want[(row["key"], bytes(row["line"]))] = min(reasons, key=order.index)
+    got = {(r["key"], bytes(r["line"])): r["reason"] for r in jobs.run_quarantine_bad_lines(spark, folder).collect()}
+    assert got == want
