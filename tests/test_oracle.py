@@ -313,3 +313,53 @@ def test_quarantine(spark, folder):
             want[(row["key"], bytes(row["line"]))] = min(reasons, key=order.index)
     got = {(r["key"], bytes(r["line"])): r["reason"] for r in jobs.run_quarantine_bad_lines(spark, folder).collect()}
     assert got == want
+
+
+def test_report_and_network_summaries(spark, folder, measurements):
+    groups = collections.defaultdict(list)
+    for m in measurements:
+        if m["report_id"] is not None:
+            groups[(m["report_id"], m["test_name"])].append(m)
+    want = {}
+    for k, rows in groups.items():
+        times = [r["measurement_start_time"] for r in rows if r["measurement_start_time"] is not None]
+        runtimes = [r["test_runtime"] for r in rows if r["test_runtime"] is not None]
+        asns = collections.Counter(r["probe_asn"] for r in rows if r["probe_asn"] is not None)
+        main = min(asns, key=lambda a: (-asns[a], a)) if asns else None
+        want[k] = (len(rows), min(times) if times else None, max(times) if times else None,
+                   round(sum(runtimes), 6) if runtimes else None,
+                   len({r["probe_cc"] for r in rows if r["probe_cc"] is not None}), main)
+    got = {}
+    for r in jobs.run_report_summary(spark, folder).collect():
+        runtime = round(r["runtime"], 6) if r["runtime"] is not None else None
+        got[(r["report_id"], r["test_name"])] = (r["measurements"], r["first_time"], r["last_time"], runtime,
+                                                 r["countries"], r["probe_asn"])
+    assert got == want
+    seen = collections.defaultdict(list)
+    for m in measurements:
+        if m["probe_asn"] is not None and m["measurement_start_time"] is not None:
+            seen[(m["probe_asn"], m["probe_cc"])].append(m)
+    want_seen = {k: (min(x["measurement_start_time"] for x in v), max(x["measurement_start_time"] for x in v), len(v),
+                     len({x["test_name"] for x in v})) for k, v in seen.items()}
+    got_seen = {(r["probe_asn"], r["probe_cc"]): tuple(r)[2:] for r in jobs.run_first_last_seen_per_asn(spark, folder).collect()}
+    assert got_seen == want_seen
+
+
+def test_upload_delay(spark, folder):
+    objects = {o["key"]: o["uploaded_at"] for o in brute.read(folder, "source_objects")}
+    want = collections.defaultdict(list)
+    for t in brute.TESTS:
+        starts = {}
+        for r in brute.records(folder, t):
+            if r["test_start_time"] is not None:
+                starts[r["key"]] = min(starts.get(r["key"], r["test_start_time"]), r["test_start_time"])
+        for key, start in starts.items():
+            up = objects[key].replace(tzinfo=None) if objects[key].tzinfo is None else \
+                objects[key].astimezone(dt.timezone.utc).replace(tzinfo=None)
+            want[(t, start.year)].append((up - start).total_seconds() / 3600)
+    got = {(r["test_name"], r["year"]): r for r in jobs.run_upload_delay_by_test(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, hours in want.items():
+        r = got[k]
+        assert r["files"] == len(hours) and r["late_files"] == sum(h > 720 for h in hours)
+        assert abs(r["max_hours"] - max(hours)) < 1e-6 and abs(r["mean_hours"] - sum(hours) / len(hours)) < 1e-6
