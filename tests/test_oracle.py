@@ -363,3 +363,80 @@ def test_upload_delay(spark, folder):
         r = got[k]
         assert r["files"] == len(hours) and r["late_files"] == sum(h > 720 for h in hours)
         assert abs(r["max_hours"] - max(hours)) < 1e-6 and abs(r["mean_hours"] - sum(hours) / len(hours)) < 1e-6
+
+
+def _month(ts):
+    return ts.date().replace(day=1)
+
+
+def test_measurement_aggregates(spark, folder, measurements):
+    timed = [m for m in measurements if m["measurement_start_time"] is not None]
+    share = collections.defaultdict(lambda: [0, 0, 0, 0])
+    months = collections.defaultdict(lambda: [0, set(), set(), set()])
+    for m in timed:
+        cc = m["probe_cc"]
+        s = share[(m["test_name"], m["measurement_start_time"].year)]
+        s[0] += 1
+        s[1] += cc == "ZZ"
+        s[2] += cc is None
+        s[3] += cc is not None and not (len(cc) == 2 and cc.isascii() and cc.isalpha() and cc.isupper())
+        g = months[(m["test_name"], _month(m["measurement_start_time"]))]
+        g[0] += 1
+        for i, f in ((1, "probe_cc"), (2, "probe_asn"), (3, "report_id")):
+            if m[f] is not None:
+                g[i].add(m[f])
+    got = {(r["test_name"], r["year"]): tuple(r)[2:6] for r in jobs.run_unknown_country_share(spark, folder).collect()}
+    assert got == {k: tuple(v) for k, v in share.items()}
+    got = {(r["test_name"], r["month"]): tuple(r)[2:] for r in jobs.run_measurements_by_test_month(spark, folder).collect()}
+    assert got == {k: (v[0], len(v[1]), len(v[2]), len(v[3])) for k, v in months.items()}
+
+
+def test_network_aggregates(spark, folder, measurements):
+    full = [m for m in measurements if m["probe_cc"] and m["probe_asn"] and m["measurement_start_time"]]
+    per_month = collections.defaultdict(set)
+    first = {}
+    for m in full:
+        per_month[(m["probe_cc"], _month(m["measurement_start_time"]))].add(m["probe_asn"])
+        k = (m["probe_cc"], m["probe_asn"])
+        first[k] = min(first.get(k, m["measurement_start_time"]), m["measurement_start_time"])
+    want = {}
+    for (cc, month), asns in per_month.items():
+        prev_month = (month.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+        prev = len(per_month.get((cc, prev_month), ()))
+        want[(cc, month)] = (len(asns), prev, len(asns) - prev)
+    got = {(r["probe_cc"], r["month"]): tuple(r)[2:] for r in jobs.run_probe_activity_trend(spark, folder).collect()}
+    assert got == want
+    new = collections.Counter((cc, _month(t)) for (cc, _a), t in first.items())
+    got = {(r["probe_cc"], r["month"]): (r["new_networks"], r["cumulative"])
+           for r in jobs.run_new_networks_per_month(spark, folder).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(new)
+    for (cc, month), (_n, cum) in got.items():
+        assert cum == sum(n for (c, mo), n in new.items() if c == cc and mo <= month)
+    moves = collections.defaultdict(collections.Counter)
+    for m in measurements:
+        if m["probe_asn"] not in (None, "AS0") and m["probe_cc"] not in (None, "ZZ"):
+            moves[m["probe_asn"]][m["probe_cc"]] += 1
+    want = {}
+    for asn, ccs in moves.items():
+        if len(ccs) > 1:
+            total = sum(ccs.values())
+            main = min(ccs, key=lambda c: (-ccs[c], c))
+            want[asn] = (sorted(ccs), total, main, ccs[main] / total)
+    got = {r["probe_asn"]: (list(r["countries"]), r["measurements"], r["main_cc"], r["main_share"])
+           for r in jobs.run_asn_country_moves(spark, folder).collect()}
+    assert got == want
+
+
+def test_conflicting_ids(spark, folder, measurements):
+    by_id = collections.defaultdict(list)
+    for m in measurements:
+        if m["id"] is not None:
+            by_id[m["id"]].append(m)
+    want = {}
+    for i, rows in by_id.items():
+        if len(rows) > 1:
+            fields = sorted(n for n, _ in brute.BASE if len({repr(r[n]) for r in rows}) > 1)
+            want[i] = (len(rows), fields, sorted({r["test_name"] for r in rows}))
+    got = {r["id"]: (r["versions"], list(r["fields"]), list(r["tests"]))
+           for r in jobs.run_conflicting_measurement_ids(spark, folder).collect()}
+    assert got == want
