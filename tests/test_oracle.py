@@ -440,3 +440,78 @@ def test_conflicting_ids(spark, folder, measurements):
     got = {r["id"]: (r["versions"], list(r["fields"]), list(r["tests"]))
            for r in jobs.run_conflicting_measurement_ids(spark, folder).collect()}
     assert got == want
+
+
+def _close(a, b):
+    return (a is None and b is None) or (a is not None and b is not None and abs(a - b) < 1e-9)
+
+
+def test_per_test_results(spark, folder, measurements):
+    of = collections.defaultdict(list)
+    for m in measurements:
+        if m["measurement_start_time"] is not None:
+            of[m["test_name"]].append(m)
+    tor = collections.defaultdict(lambda: [0, 0, 0, False])
+    for m in of["tor"]:
+        if m["probe_cc"] is None:
+            continue
+        for target in ("dir_port", "obfs4", "or_port_dirauth", "or_port"):
+            tot, acc = m["test_keys"][f"{target}_total"], m["test_keys"][f"{target}_accessible"]
+            g = tor[(m["probe_cc"], m["measurement_start_time"].year, target)]
+            g[0] += tot is not None and acc is not None
+            g[1] += tot or 0
+            g[2] += acc or 0
+            g[3] = g[3] or tot is not None
+    got = {(r["probe_cc"], r["year"], r["target"]): r for r in jobs.run_tor_reachability_by_country_year(spark, folder).collect()}
+    assert set(got) == set(tor)
+    for k, (n, tot, acc, _) in tor.items():
+        r = got[k]
+        assert r["measurements"] == n and (r["total"] or 0) == tot and (r["accessible"] or 0) == acc
+        assert _close(r["ratio"], acc / tot if tot else None)
+    vt = collections.defaultdict(lambda: [0, 0, 0])
+    for m in of["vanilla_tor"]:
+        g = vt[(m["probe_cc"], m["measurement_start_time"].year, m["test_keys"]["transport_name"])]
+        g[0] += 1
+        g[1] += m["test_keys"]["success"] is True
+        g[2] += m["test_keys"]["success"] is False
+    got = {(r["probe_cc"], r["year"], r["transport_name"]): (r["measurements"], r["successes"], r["failures"])
+           for r in jobs.run_vanilla_tor_success_by_transport(spark, folder).collect()}
+    assert got == {k: tuple(v) for k, v in vt.items()}
+    ps = collections.Counter((m["probe_cc"], m["measurement_start_time"].year, m["test_keys"]["failure"])
+                             for m in of["psiphon"])
+    got = {(r["probe_cc"], r["year"], r["failure"]): r["measurements"]
+           for r in jobs.run_psiphon_failures_by_country(spark, folder).collect()}
+    assert got == dict(ps)
+    hist = collections.Counter()
+    for m in of["http_requests"]:
+        f = m["test_keys"]["factor"]
+        if f is not None:
+            hist[(m["measurement_start_time"].year, min(9, max(0, math.floor(f * 10))))] += 1
+    got = {(r["year"], r["bucket"]): r["measurements"] for r in jobs.run_http_factor_histogram(spark, folder).collect()}
+    assert got == dict(hist)
+    versions = collections.Counter((_month(m["measurement_start_time"]), m["test_keys"]["tor_version"])
+                                   for m in of["vanilla_tor"])
+    got = {(r["month"], r["tor_version"]): r["measurements"] for r in jobs.run_tor_version_adoption(spark, folder).collect()}
+    assert got == dict(versions)
+
+
+def test_fact_results(spark, folder, measurements):
+    facts = [f for f in _facts(measurements) if f[2] is not None]
+    profile = collections.Counter((f[0], (f[2].isoweekday() % 7) + 1, f[2].hour) for f in facts)
+    got = {(r["test_name"], r["weekday"], r["hour"]): r["facts"] for r in jobs.run_hour_weekday_profile(spark, folder).collect()}
+    assert got == dict(profile)
+    ranked = collections.defaultdict(collections.Counter)
+    for f in facts:
+        if f[0] == "http_requests" and f[4] is not None and f[5] is not None:
+            ranked[(f[4], f[2].year)][f[5]] += 1
+    want = {}
+    for k, asns in ranked.items():
+        for rank, asn in enumerate(sorted(asns, key=lambda a: (-asns[a], a))[:5], start=1):
+            want[(k[0], k[1], rank)] = (asn, asns[asn])
+    got = {(r["probe_cc"], r["year"], r["rank"]): (r["probe_asn"], r["facts"])
+           for r in jobs.run_top_asns_per_country(spark, folder).collect()}
+    assert got == want
+    codes = {c["alpha_2"] for c in brute.read(folder, "country_codes") if c["alpha_2"] is not None}
+    seen = {f[4] for f in facts if f[0] == "http_requests" and f[2].year == 2019}
+    got = {r["alpha_2"] for r in jobs.run_country_coverage_gaps(spark, folder).collect()}
+    assert got == codes - seen
