@@ -515,3 +515,72 @@ def test_fact_results(spark, folder, measurements):
     seen = {f[4] for f in facts if f[0] == "http_requests" and f[2].year == 2019}
     got = {r["alpha_2"] for r in jobs.run_country_coverage_gaps(spark, folder).collect()}
     assert got == codes - seen
+
+
+def test_drift_and_unlisted(spark, folder):
+    manifest = brute.read(folder, "key_manifest")
+    lines = brute.read(folder, "measurement_lines")
+    want = collections.Counter()
+    for t in brute.TESTS:
+        keys = {m["key"] for m in manifest if f"-{t}-" in m["key"]}
+        known_top = {n for n, _ in brute.BASE} | {"test_keys"}
+        known_keys = {n for n, _ in brute.KEYS[t]}
+        for key, raw in {(r["key"], bytes(r["line"])) for r in lines if r["key"] in keys}:
+            for kind, obj in brute.elements(raw):
+                if kind != "obj" or obj.get("test_name") != t:
+                    continue
+                for f in set(obj) - known_top:
+                    want[(t, "top", f)] += 1
+                if isinstance(obj.get("test_keys"), dict):
+                    for f in set(obj["test_keys"]) - known_keys:
+                        want[(t, "test_keys", f)] += 1
+    got = {(r["test_name"], r["level"], r["field"]): r["records"]
+           for r in jobs.run_unknown_fields_report(spark, folder).collect()}
+    assert got == dict(want)
+    listed = {m["key"] for m in manifest}
+    order = ("vanilla_tor", "meek_fronted_requests_test", "http_requests", "psiphon", "tor")
+    want = {}
+    for o in brute.read(folder, "source_objects"):
+        if o["key"] in listed:
+            continue
+        test = next((t for t in order if f"-{t}-" in o["key"]), None)
+        own = [r for r in lines if r["key"] == o["key"]]
+        recs = 0
+        for r in own:
+            for kind, obj in brute.elements(r["line"]):
+                if kind == "obj" and test is not None:
+                    try:
+                        rec = brute.typed(obj, test)
+                    except brute.Bad:
+                        continue
+                    recs += rec["test_name"] == test
+        want[o["key"]] = (test, len(own), recs)
+    got = {r["key"]: (r["test_name"], r["lines"], r["records"]) for r in jobs.run_unlisted_object_lines(spark, folder).collect()}
+    assert got == want
+
+
+def test_runtime_statistics(spark, folder, measurements):
+    gaps = collections.defaultdict(list)
+    for m in measurements:
+        if m["measurement_start_time"] is not None and m["test_start_time"] is not None:
+            gaps[m["test_name"]].append((m["measurement_start_time"] - m["test_start_time"]).total_seconds())
+    got = {r["test_name"]: r for r in jobs.run_test_start_gap_stats(spark, folder).collect()}
+    assert set(got) == set(gaps)
+    for t, g in gaps.items():
+        r = got[t]
+        assert r["measurements"] == len(g) and r["negative"] == sum(x < 0 for x in g)
+        assert _close(r["min_gap"], min(g)) and _close(r["max_gap"], max(g)) and abs(r["mean_gap"] - sum(g) / len(g)) < 1e-6
+    groups = collections.defaultdict(list)
+    for m in measurements:
+        if m["test_runtime"] is not None and m["measurement_start_time"] is not None:
+            groups[(m["test_name"], _month(m["measurement_start_time"]))].append(m)
+    want = set()
+    for k, rows in groups.items():
+        xs = [r["test_runtime"] for r in rows]
+        mean = sum(xs) / len(xs)
+        sd = math.sqrt(sum((x - mean) ** 2 for x in xs) / len(xs))
+        for r in rows:
+            if sd > 0 and (r["test_runtime"] - mean) / sd > 4:
+                want.add((r["id"], k[0], k[1], r["test_runtime"]))
+    got = {tuple(r)[:4] for r in jobs.run_runtime_outliers(spark, folder).collect()}
+    assert got == want
