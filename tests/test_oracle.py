@@ -584,3 +584,54 @@ def test_runtime_statistics(spark, folder, measurements):
                 want.add((r["id"], k[0], k[1], r["test_runtime"]))
     got = {tuple(r)[:4] for r in jobs.run_runtime_outliers(spark, folder).collect()}
     assert got == want
+
+
+def test_remaining_results(spark, folder, measurements):
+    meek = collections.defaultdict(lambda: [0, 0, 0])
+    stages = collections.Counter()
+    for m in measurements:
+        if m["test_name"] == "meek_fronted_requests_test":
+            g = meek[(m["probe_asn"], m["probe_cc"])]
+            g[0] += 1
+            g[1] += m["test_keys"]["success"] is not None
+            g[2] += m["test_keys"]["success"] is True
+        if m["test_name"] == "vanilla_tor" and m["test_keys"]["success"] is not True:
+            k = m["test_keys"]
+            stages[(m["probe_cc"], k["tor_progress"], k["tor_progress_tag"], k["error"])] += 1
+    got = {(r["probe_asn"], r["probe_cc"]): (r["measurements"], r["known"], r["successes"])
+           for r in jobs.run_meek_success_by_asn(spark, folder).collect()}
+    assert got == {k: tuple(v) for k, v in meek.items() if v[0] >= 20}
+    got = {(r["probe_cc"], r["tor_progress"], r["tor_progress_tag"], r["error"]): r["measurements"]
+           for r in jobs.run_vanilla_tor_bootstrap_stages(spark, folder).collect()}
+    assert got == dict(stages)
+    runtimes = collections.defaultdict(list)
+    for m in measurements:
+        if m["test_runtime"] is not None and m["measurement_start_time"] is not None:
+            runtimes[(m["test_name"], m["measurement_start_time"].year)].append(m["test_runtime"])
+    got = {(r["test_name"], r["year"]): r for r in jobs.run_approx_runtime_quantiles(spark, folder).collect()}
+    assert set(got) == set(runtimes)
+    for k, xs in runtimes.items():
+        xs.sort()
+        n = len(xs)
+        assert got[k]["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(xs) if x == got[k][col]]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+    codes = {(c["alpha_2"], c["alpha_3"]) for c in brute.read(folder, "country_codes")
+             if c["alpha_2"] is not None and c["alpha_3"] is not None}
+    pop = {}
+    for p in brute.read(folder, "population"):
+        if p["value"] is not None:
+            key = (p["iso_code_3"], p["year"])
+            pop[key] = max(pop.get(key, p["value"]), p["value"])
+    counts = collections.Counter((f[4], f[2].year) for f in _facts(measurements)
+                                 if f[0] == "http_requests" and f[2] is not None)
+    want = {}
+    for (cc, year), n in counts.items():
+        for a2, a3 in codes:
+            if a2 == cc and (a3, year) in pop:
+                want[(cc, a3, year)] = (n, pop[(a3, year)])
+    got = {(r["probe_cc"], r["alpha_3"], r["year"]): (r["facts"], r["population"])
+           for r in jobs.run_measurements_per_million(spark, folder).collect()}
+    assert got == want
