@@ -51,16 +51,21 @@ class InputTables:
         return self.read("load_log")
 
 
+SPREAD_MAX_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when the files give fewer splits than cores.
+    """Spread a small scan over the cores when its files give too few splits.
 
     Parquet splits only at row-group boundaries, so a small dataset written
-    as one row group would be parsed by one task.  A large dataset has many
-    more splits than cores and is left as it is, with no shuffle.
+    as one row group would be parsed by one task.  Only scans with fewer than
+    ``SPREAD_MAX_SPLITS`` splits (so at most a few GB) and fewer splits than
+    cores are redistributed; any larger scan is left as it is, with no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits < min(cores, SPREAD_MAX_SPLITS):
+        return df.repartition(min(cores, SPREAD_MAX_SPLITS))
     return df
 
 
