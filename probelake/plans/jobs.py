@@ -153,6 +153,14 @@ def run_population_report(spark: SparkSession, tables_dir: str, year: int = 2019
     return spark.read.schema("probe_cc string, year int, count bigint").option("header", True).csv(path)
 
 
+def run_population_report_by_test(spark: SparkSession, tables_dir: str, year: int = 2019,
+                                  n: int = 10) -> DataFrame:
+    """The population report's counts for all five tests, to compare tests on the same countries."""
+    tables = _setup(spark, tables_dir)
+    codes = R.report_codes(tables.population, tables.country_codes, year, n)
+    return R.population_report_by_test(A.with_year(_facts(spark, tables_dir)), codes)
+
+
 def run_legacy_lake_scan(spark: SparkSession, tables_dir: str, test_name: str = DEFAULT_TEST,
                          batches: list[str] | None = None) -> DataFrame:
     """Store a test's time dimension in the per-batch folder layout and read it back."""

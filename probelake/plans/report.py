@@ -90,6 +90,15 @@ def population_report(facts_with_year: DataFrame, codes: DataFrame) -> DataFrame
     return kept.groupBy("probe_cc", F.col("year").cast("int").alias("year")).agg(F.count("*").alias("count"))
 
 
+def population_report_by_test(facts_with_year: DataFrame, codes: DataFrame) -> DataFrame:
+    """The report's counts for every test: (test_name, probe_cc, year, count)."""
+    kept = facts_with_year.where(F.col("year").isNotNull()).join(
+        F.broadcast(codes.select(F.col("alpha_2").alias("probe_cc")).distinct()), "probe_cc", "left_semi"
+    )
+    return kept.groupBy("test_name", "probe_cc", F.col("year").cast("int").alias("year")).agg(
+        F.count("*").alias("count"))
+
+
 # The yearly top-n ranking in SQL over the tables population and country_codes (n = 10).
 TOP_N_BY_YEAR_SQL = """
 WITH joined AS (

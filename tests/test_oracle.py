@@ -635,3 +635,14 @@ def test_remaining_results(spark, folder, measurements):
     got = {(r["probe_cc"], r["alpha_3"], r["year"]): (r["facts"], r["population"])
            for r in jobs.run_measurements_per_million(spark, folder).collect()}
     assert got == want
+
+
+def test_report_by_test_agrees_with_the_report(spark, folder):
+    by_test = {(r["probe_cc"], r["year"]): r["count"]
+               for r in jobs.run_population_report_by_test(spark, folder).collect() if r["test_name"] == "http_requests"}
+    report = {(r["probe_cc"], r["year"]): r["count"] for r in jobs.run_population_report(spark, folder).collect()}
+    assert by_test == report
+    every = {(r["test_name"], r["probe_cc"], r["year"]): r["count"]
+             for r in jobs.run_measurements_by_country_year(spark, folder).collect()}
+    for r in jobs.run_population_report_by_test(spark, folder).collect():
+        assert every[(r["test_name"], r["probe_cc"], r["year"])] == r["count"]
