@@ -56,7 +56,8 @@ class Vocabulary:
         chars = byte_of_char()
         self.ids = {bytes(chars[c] for c in token): i for token, i in spec["model"]["vocab"].items()}
         self.tokens = {i: token for token, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        self.starts = {token[:n] for token in self.ids for n in range(len(token) + 1)}
+        self._steps: dict[bytes, tuple[bytes, tuple[tuple[int, int], ...]]] = {}
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
@@ -97,6 +98,16 @@ class Vocabulary:
                 for a, a_end in self._edge(left, 1) for b, b_end in starts)
         return known
 
+    def _step(self, tail: bytes) -> tuple[bytes, tuple[tuple[int, int], ...]]:
+        """The longest end of ``tail`` that begins a token, and all tokens that ``tail``
+        ends with, longest first, with their lengths."""
+        begun = next(tail[i:] for i in range(len(tail) + 1) if tail[i:] in self.starts)
+        ends = tuple((self.ids[begun[i:]], len(begun) - i) for i in range(len(begun)) if begun[i:] in self.ids)
+        if len(self._steps) >= CACHE_WORDS:
+            self._steps.clear()
+        self._steps[tail] = begun, ends
+        return begun, ends
+
     def encode_words(self, words: set[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Token ids of each word.
 
@@ -104,14 +115,18 @@ class Vocabulary:
         the states on the path to the current leaf, and what a word shares with
         the one before it is not computed again.
         """
-        last, before = [-1], b""
+        last, begun, before = [-1], [b""], b""
+        steps, known = self._steps, self._follows
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
-            del last[shared + 1:]
+            del last[shared + 1:], begun[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    token = self.ids.get(word[start:end])
-                    if token is not None and (start == 0 or self.follows(last[start], token)):
+                tail = begun[-1] + word[end - 1:end]
+                state, tokens = steps.get(tail) or self._step(tail)
+                begun.append(state)
+                for token, length in tokens:
+                    pair = last[end - length], token
+                    if length == end or known.get(pair) or (pair not in known and self.follows(*pair)):
                         last.append(token)
                         break
             ids, end = [], len(word)
