@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from probelake.llm.text import WordHashes, documents, map_rows, mix, settled
 from probelake.operators.graph import connected_components
+from probelake.operators.joins import join_checked
 
 # Hash functions of a signature, and collisions that make a pair a candidate.  A pair
 # at 80 % similarity collides less often with a chance of about one in 100,000.
@@ -38,6 +39,9 @@ MATCHES = 36
 # Least similarity of a link, in percent.
 SIMILARITY = 80
 
+# Most rows of two numbers that are broadcast to save a shuffle of texts or shingle sets.
+BROADCAST_ROWS = 1_000_000
+
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 _FACTORS = mix(_SEEDS) | np.uint64(1)
 
@@ -96,11 +100,12 @@ def similar(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= SIMILARITY * (a + b - shared)
 
 
-def candidates(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes with enough shared values (``node``, ``values``), and each of them with the
-    first node of every list that it is posted in (``first``, ``node``)."""
+def candidates(nodes: DataFrame) -> DataFrame:
+    """Each node with the first node of the lists that it is posted in (``first``, ``node``)
+    if the two collide often enough."""
     posts = nodes.select("node", F.explode("signature").alias("value"))
-    common = posts.groupBy("value").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    # Counting nodes, not rows, needs the same columns as the join, which then reuses the shuffle.
+    common = posts.groupBy("value").agg(F.count("node").alias("nodes")).where("nodes > 1")
     shared = settled(
         posts.join(common, "value").groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("nodes", "value"))).alias("values"))
@@ -113,7 +118,7 @@ def candidates(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     meet = lists.join(first, "value").where("first != node").select("first", "node").distinct()
     ahead = shared.select(F.col("node").alias("first"), F.col("values").alias("ahead"))
     meet = meet.join(shared, "node").join(ahead, "first").where(F.size(F.array_intersect("ahead", "values")) >= MATCHES)
-    return shared, meet.select("first", "node")
+    return meet.select("first", "node")
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5) -> DataFrame:
@@ -127,16 +132,18 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = documents(docs, id_col, text_col)
     sketched = settled(map_rows(texts.select("id", "digest", "text"), _sketches(size),
                                 "id long, digest long, n_shingles long, sum1 long, sum2 long, signature array<long>", 500))
-    nodes = settled(sketched.where("n_shingles > 0").groupBy("sum1", "sum2")
-                    .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
-    kept, meet = candidates(nodes)
+    groups = sketched.where("n_shingles > 0").groupBy("sum1", "sum2")
+    nodes = settled(groups.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+    meet = settled(candidates(groups.agg(F.min("id").alias("node"), F.first("signature").alias("signature"))))
     sources = sketched.join(nodes.select("sum1", "sum2", F.col("node").alias("id")), ["id", "sum1", "sum2"]).select("id", "digest")
-    sources = sources.join(kept.select(F.col("node").alias("id")), "id", "left_semi").distinct()
-    sets = settled(map_rows(texts.join(sources, ["id", "digest"]).select(F.col("id").alias("node"), "text"), _sets(size),
+    involved = meet.select(F.explode(F.array("first", "node")).alias("id"))
+    sources = settled(sources.join(involved, "id", "left_semi").distinct())
+    sets = settled(map_rows(join_checked(texts, sources, ["id", "digest"], max_rows=BROADCAST_ROWS).select(F.col("id").alias("node"), "text"), _sets(size),
                             "node long, shingles array<long>", 200))
 
-    ahead = sets.select(F.col("node").alias("first"), F.col("shingles").alias("ahead"))
-    met = settled(meet.join(sets, "node").join(ahead, "first").select(
+    ahead = join_checked(sets.withColumnRenamed("node", "first"), meet.select("first").distinct(), "first", "left_semi", BROADCAST_ROWS)
+    ahead = ahead.withColumnRenamed("shingles", "ahead")
+    met = settled(join_checked(sets, meet, "node", max_rows=BROADCAST_ROWS).join(ahead, "first").select(
         "first", "node", F.size("ahead").alias("n_first"), F.size("shingles").alias("n"),
         F.size(F.array_intersect("ahead", "shingles")).alias("shared")))
     joined = connected_components(met.where(similar(F.col("shared"), F.col("n_first"), F.col("n"))).select("first", "node"))
@@ -146,8 +153,9 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     known = met.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
     known = known.join(label.select(F.col("node").alias("first"), F.col("component").alias("of_first")), "first", "left")
     known = settled(known.withColumn("apart", F.col("component") != F.coalesce("of_first", "first")))
-    left = known.where("apart").join(sets, "node")
-    right = known.join(known.where("apart").select("first").distinct(), "first", "left_semi").join(sets, "node")
+    left = join_checked(sets, known.where("apart"), "node", max_rows=BROADCAST_ROWS)
+    right = known.join(known.where("apart").select("first").distinct(), "first", "left_semi")
+    right = join_checked(sets, right, "node", max_rows=BROADCAST_ROWS)
     a, b = left.alias("a"), right.alias("b")
     most = F.least("a.shared", "b.shared") + F.least(F.expr("a.n - a.shared"), F.expr("b.n - b.shared"))
     late = settled(a.join(b, (F.col("a.first") == F.col("b.first")) & (F.col("a.component") != F.col("b.component"))
