@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from probelake.config import DEFAULT_ENCODING, TESTS
 from probelake.functions import json as J
-from probelake.schemas import BASE_NAMES, BASE_WITH_RAW_KEYS, CORRUPT, TEST_KEYS
+from probelake.schemas import BASE_FIELDS, BASE_NAMES, BASE_WITH_RAW_KEYS, CORRUPT, STATED, TEST_KEYS
 
 # Reasons a record is rejected, in the order a line reports them.
 REASONS = ("not_json", "not_object", "bad_type", "other_test")
@@ -109,16 +109,20 @@ def parse_elements(elems: DataFrame) -> DataFrame:
             r[CORRUPT].isNotNull(),
             F.when(J.is_valid_json(F.col("element")), F.lit("bad_type")).otherwise(F.lit("not_json")),
         )
+        .when((F.col("origin") == "line") & ~J.is_one_value(F.col("element")), F.lit("not_json"))
         .when(F.coalesce(J.non_finite(r["test_runtime"]), F.lit(False)), F.lit("bad_type"))
-        .when(raw_keys.isNotNull() & ~J.starts_object(raw_keys), F.lit("bad_type"))
+        .when(raw_keys.isNotNull() & (~J.starts_object(raw_keys) | J.spelled_out(F.col("element"), "test_keys")), F.lit("bad_type"))
     )
+    stated = {f.name: J.stated(r[f.name], f.dataType) for f in BASE_FIELDS.fields if f.name in STATED}
+    for name, value in stated.items():
+        reason = reason.when(r[name].isNotNull() & value.isNull(), F.lit("bad_type"))
     keys = F.struct(
         J.parse_struct(raw_keys, T.StructType(union.fields)).alias("_tk"),
         F.from_json(raw_keys, J.string_shadow(union)).alias("_tks"),
     )
     second = first.select(
         *carry,
-        *[r[name].alias(name) for name in BASE_NAMES],
+        *[stated.get(name, r[name]).alias(name) for name in BASE_NAMES],
         reason.alias("base_reason"),
         F.explode(F.array(keys)).alias("_k"),
     )

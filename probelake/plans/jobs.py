@@ -103,9 +103,16 @@ def run_rerun_batch(spark: SparkSession, tables_dir: str, pairs: list[tuple[str,
 
 
 def run_resume_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Finish the stopped load recorded in ``load_log``; the pairs it loaded."""
+    """Finish the stopped load recorded in ``load_log``; the pairs it loaded.
+
+    The lake first gets the pairs that the log shows finished, as the stopped load
+    left them.
+    """
     tables = _setup(spark, tables_dir)
-    return L.resume_load(tables, _lake(spark), tables.load_log)
+    lake = _lake(spark)
+    finished = L.configured_pairs(tables, TESTS, None).join(L.finished_pairs(tables.load_log), ["test_name", "batch"], "left_semi")
+    L.load_pairs(tables, lake, [(r["test_name"], r["batch"]) for r in finished.collect()])
+    return L.resume_load(tables, lake, tables.load_log)
 
 
 def default_watermark(tables: InputTables) -> str:
@@ -138,14 +145,12 @@ def run_consolidate_lake(spark: SparkSession, tables_dir: str, test_name: str =
 def run_population_report(spark: SparkSession, tables_dir: str, year: int = 2019, n: int = 10) -> DataFrame:
     """http_requests measurements per year of the n most populous countries and ZZ.
 
-    Loads the http_requests lake, reads its facts and time dimension over
-    all batches, counts, and writes the report as one sorted CSV file in
-    the lake folder.
+    Counts the facts that a full load would hold, straight from the records, and
+    writes the report as one sorted CSV file below the working folder.
     """
     tables = _setup(spark, tables_dir)
     lake = _lake(spark)
-    L.load_history(tables, lake, tests=["http_requests"])
-    facts = L.facts_with_year(*L.consolidated(lake, "http_requests"))
+    facts = A.with_year(_facts(spark, tables_dir, ["http_requests"]))
     codes = R.report_codes(tables.population, tables.country_codes, year, n)
     report = R.population_report(facts, codes)
     path = f"{lake.root}/csv/population_http_requests.csv"

@@ -31,7 +31,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.config import DEFAULT_ENCODING, TESTS
+from probelake.config import DEFAULT_ENCODING, TESTS, work_root
 from probelake.operators.measurements import batch_records, selection
 from probelake.operators.sinks import write_batch, write_partitioned
 from probelake.operators.star import fact_table, report_table, start_time_table
@@ -236,21 +236,20 @@ def load_pairs(
     tests = sorted({t for t, _ in pairs})
     batches = sorted({b for _, b in pairs})
     spark = tables.spark
+    if not pairs:
+        return spark.createDataFrame([], lake_schema("test_table")).select(*BY, *FACT_COLUMNS)
     wanted = spark.createDataFrame(pairs, "test_name string, batch string")
-    if pairs:
-        require_objects(
-            selection(tables, tests, batches).join(
-                wanted.withColumnRenamed("test_name", "test"), ["test", "batch"], "left_semi"),
-            tables.objects,
-        )
+    require_objects(
+        selection(tables, tests, batches).join(
+            wanted.withColumnRenamed("test_name", "test"), ["test", "batch"], "left_semi"),
+        tables.objects,
+    )
     run_id = uuid.uuid4().hex
     staged = stage(tables, lake, run_id, tests, batches, keys, encoding)
     staged = staged.join(wanted, list(BY), "left_semi")
     replace_pairs(lake, staged, pairs)
     _write_log(lake, wanted, run_id)
     _write_summary(lake, tables, staged, wanted, run_id, tests, batches)
-    if not pairs:
-        return spark.createDataFrame([], lake_schema("test_table"))
     return lake.read("test_table").join(wanted, list(BY), "left_semi").select(*BY, *FACT_COLUMNS)
 
 
@@ -307,11 +306,14 @@ def incremental_load(tables: InputTables, lake: Lake, watermark: str, tests: Seq
     """Merge files uploaded after ``watermark`` into the batches that list them.
 
     Each affected pair is reloaded over all its keys, old and new, so facts
-    never repeat.  Returns the facts each pair gained; the watermark of the
-    newest upload seen is stored in the lake.
+    never repeat.  Returns the facts each pair gained.  New files and the watermark
+    stored in the lake come from one listing taken at the start, so a file uploaded
+    while the load runs is left to the next one.
     """
     spark = tables.spark
-    new_keys = tables.objects.where(F.col("uploaded_at") > F.to_timestamp(F.lit(watermark))).select("key")
+    work_root(spark)
+    listing = tables.objects.select("key", "uploaded_at").checkpoint()
+    new_keys = listing.where(F.col("uploaded_at") > F.to_timestamp(F.lit(watermark))).select("key")
     affected = (
         selection(tables, tests, None)
         .join(new_keys, "key", "left_semi")
@@ -328,7 +330,7 @@ def incremental_load(tables: InputTables, lake: Lake, watermark: str, tests: Seq
     before.select(*BY, *FACT_COLUMNS).write.parquet(before_path)
     after = load_pairs(tables, lake, pairs, encoding=encoding)
     added = after.subtract(spark.read.schema(lake_schema("test_table")).parquet(before_path).select(*BY, *FACT_COLUMNS))
-    newest = tables.objects.agg(F.max("uploaded_at").alias("watermark"))
+    newest = listing.agg(F.max("uploaded_at").alias("watermark"))
     newest.write.mode("overwrite").parquet(f"{lake.root.rstrip('/')}/_watermark")
     return added
 

@@ -78,9 +78,13 @@ def measurement_schema(test_name: str) -> T.StructType:
     return T.StructType(BASE_FIELDS.fields + [T.StructField("test_keys", TEST_KEYS[test_name])])
 
 
-# First parse pass: base fields typed, test_keys kept as its JSON text.
+# Base fields whose text must have a stated form, which the JSON parser does not check.
+STATED = ("bucket_date", "measurement_start_time", "test_start_time")
+
+# First parse pass: base fields typed, but for times, dates and test_keys kept as text.
 BASE_WITH_RAW_KEYS = with_corrupt(
-    T.StructType(BASE_FIELDS.fields + [T.StructField("test_keys", T.StringType())])
+    T.StructType([T.StructField(f.name, T.StringType()) if f.name in STATED else f for f in BASE_FIELDS.fields]
+                 + [T.StructField("test_keys", T.StringType())])
 )
 
 FACT_COLUMNS = (

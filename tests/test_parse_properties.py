@@ -18,7 +18,8 @@ from probelake.schemas import BASE_NAMES
 
 KEY = "2020-01-01/r-XX-AS1-{}-1.json"
 
-times = st.sampled_from(["2019-12-30 10:00:00", "2020-02-29T23:59:59Z", "30/12/2019 10:00", "n/a", "", None])
+times = st.sampled_from(["2019-12-30 10:00:00", "2020-02-29T23:59:59Z", "30/12/2019 10:00", "n/a", "", None,
+                         5, "2019", "2019-03", "10:00:00"])
 strings = st.one_of(st.text(max_size=5), st.integers(-5, 5), st.none(), st.just({"code": 7}), st.just([1, "a"]))
 doubles = st.one_of(st.floats(-100, 100, allow_nan=False).map(lambda x: round(x, 3)), st.integers(-3, 3),
                     st.sampled_from(["high", "NaN", True, None]))
@@ -26,7 +27,7 @@ ints = st.one_of(st.integers(-2**31, 2**31 - 1), st.sampled_from([2**40, 3.0, 3.
 longs = st.one_of(st.integers(-2**40, 2**40), st.sampled_from([1.5, "300s", None]))
 bools = st.sampled_from([True, False, None, "yes", 1])
 KINDS = {"str": strings, "double": doubles, "int": ints, "long": longs, "bool": bools, "ts": times,
-         "date": st.sampled_from(["2020-01-01", "01/01/2020", None])}
+         "date": st.sampled_from(["2020-01-01", "01/01/2020", None, "2019", "2019-3-1", "2020-01-01 10:00:00"])}
 
 
 @st.composite
@@ -44,7 +45,7 @@ def record(draw):
             keys[name] = draw(KINDS[kind])
     if draw(st.booleans()):
         keys["extra"] = draw(strings)
-    obj["test_keys"] = keys if draw(st.integers(0, 9)) else draw(st.sampled_from([None, "x", [1]]))
+    obj["test_keys"] = keys if draw(st.integers(0, 9)) else draw(st.sampled_from([None, "x", [1], json.dumps(keys)]))
     return obj
 
 
@@ -55,6 +56,12 @@ def line(draw):
         return draw(st.sampled_from([b"", b"  ", b"{oops", b"[1,2]", b"null"]))
     if shape == 1:
         return json.dumps([draw(record()), draw(record())]).encode()
+    if shape == 2:
+        return json.dumps(draw(record())).encode() + draw(st.sampled_from([b" x", b"{}", b",", b'{"id": "b"}']))
+    if shape == 3:
+        return json.dumps([json.dumps(draw(record())), draw(record())]).encode()
+    if shape == 4:
+        return b"{'id': 'a', 'test_name': 'tor'}"
     return json.dumps(draw(record())).encode()
 
 
