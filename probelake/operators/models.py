@@ -11,6 +11,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from probelake.config import work_root
 from probelake.functions.timeparts import month_start
 
 def _mst() -> Column:
@@ -20,8 +21,9 @@ def _mst() -> Column:
 def volume_forecast(dm: DataFrame, history: int = 6) -> DataFrame:
     """Next month's measurement count per test and country from a linear trend.
 
-    Monthly counts are completed with zero months between a series' first
-    and last month; a least-squares line through the last ``history`` months
+    All series are forecast for the month after the newest one in the data.
+    Monthly counts are completed with zero months from a series' first month to
+    that newest one, so a country that fell silent shows; a least-squares line through the last ``history`` months
     is extended one month ahead (never below zero).  Each series is at most
     a few hundred months, so the per-series window stays small.
     """
@@ -31,8 +33,11 @@ def volume_forecast(dm: DataFrame, history: int = 6) -> DataFrame:
     monthly = df.groupBy("test_name", label.alias("_cc"), month_start(_mst()).alias("month")).agg(
         F.first("probe_cc").alias("probe_cc"), F.count("*").alias("n")
     )
+    work_root(dm.sparkSession)
+    monthly = monthly.checkpoint()
+    newest = monthly.agg(F.max("month")).first()[0]
     span = monthly.groupBy("test_name", "_cc").agg(
-        F.first("probe_cc").alias("probe_cc"), F.min("month").alias("_first"), F.max("month").alias("_last")
+        F.first("probe_cc").alias("probe_cc"), F.min("month").alias("_first"), F.lit(newest).alias("_last")
     )
     grid = span.select(
         "test_name", "_cc", "probe_cc", "_last",

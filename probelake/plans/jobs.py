@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.config import TESTS, new_run_folder, prepare_session
+from probelake.config import TESTS, new_run_folder, prepare_session, work_root
 from probelake.operators import analytics as A
 from probelake.operators import approx as X
 from probelake.operators import graph as G
@@ -45,6 +45,7 @@ DEFAULT_BATCH = "2019-03"
 
 def _setup(spark: SparkSession, tables_dir: str) -> InputTables:
     prepare_session(spark)
+    work_root(spark)  # some jobs keep intermediate tables in the checkpoint folder
     return InputTables(spark, tables_dir)
 
 

@@ -7,8 +7,7 @@
 - population as Parquet, country codes as CSV with a header.
 
 ``FileInputs`` offers the same tables as ``InputTables``, so every load,
-report and audit runs unchanged on files.  Report files are opened only for
-keys the manifests list.
+report and audit runs unchanged on files, also on those no manifest lists.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.sources.manifest import read_listed_files, read_manifest_files, selected_keys
+from probelake.sources.manifest import read_manifest_files, read_stored_files
 from probelake.sources.tables import read_country_csv, spread
 
 
@@ -50,8 +49,7 @@ class FileInputs:
     @property
     def lines(self) -> DataFrame:
         if "lines" not in self._cache:
-            keys = selected_keys(self.manifest)
-            self._cache["lines"] = spread(read_listed_files(self.spark, self.bucket_root, keys))
+            self._cache["lines"] = spread(read_stored_files(self.spark, self.bucket_root))
         return self._cache["lines"]
 
     @property

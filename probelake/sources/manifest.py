@@ -71,22 +71,30 @@ def read_manifest_files(spark: SparkSession, paths: list[str], pattern: str = r"
     ).where(F.length("key") > 0)
 
 
-def read_listed_files(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
-    """Lines of stored report files below ``root`` as ``key, line`` (bytes).
+def read_stored_files(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Lines of the report files below ``root`` as ``key, line`` (bytes).
 
-    Only the listed keys are opened.  Lines split on ``\\n`` alone, so a
-    carriage return stays in the line, and bytes are kept undecoded.  The
-    list of paths is taken on the driver, as file sources require; the
-    number of files per call is the caller's to bound.
+    All files, or those that ``names`` lists.  Lines split on ``\\n`` alone, so a
+    carriage return stays in the line, and bytes are kept undecoded.
     """
     root = root.rstrip("/")
-    if fits_broadcast(keys):
-        names = [r["key"] for r in keys.select("key").distinct().collect()]
-    else:
-        raise ValueError("too many keys for one read; read the manifest in groups of batches")
-    if not names:
-        return spark.createDataFrame([], "key string, line binary")
-    df = spark.read.option("lineSep", "\n").text([f"{root}/{k}" for k in names])
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    df = reader.text(root if names is None else [f"{root}/{k}" for k in names])
     path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
     key = F.regexp_extract(path, r"^(?:file:)?.*?" + re.escape(root) + r"/(.*)$", 1)
     return df.select(key.alias("key"), F.col("value").cast("binary").alias("line"))
+
+
+def read_listed_files(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
+    """Lines of the listed report files below ``root`` as ``key, line`` (bytes).
+
+    File sources take their paths from the driver, so only a list of checked length
+    is opened file by file; beyond it the whole folder is read and joined with the keys.
+    """
+    keys = keys.select("key").distinct()
+    if not fits_broadcast(keys):
+        return read_stored_files(spark, root).join(keys, "key", "left_semi")
+    names = [r["key"] for r in keys.collect()]
+    if not names:
+        return spark.createDataFrame([], "key string, line binary")
+    return read_stored_files(spark, root, names)
