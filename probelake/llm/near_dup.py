@@ -12,7 +12,8 @@ short without losing a candidate:
   rare to common, two signatures that collide ``MATCHES`` times must meet in it;
 * in every list each node meets the list's first node only.  Where that does not
   already join them, the nodes that met the same first node are compared among
-  themselves, skipping those that are joined or whose overlaps with it rule a link out.
+  themselves, skipping those that are joined or whose overlaps with it or small bitmaps
+  rule a link out.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -42,6 +43,9 @@ SIMILARITY = 80
 # Most rows of two numbers that are broadcast to save a shuffle of texts or shingle sets.
 BROADCAST_ROWS = 1_000_000
 
+# 64-bit words of the bitmap that rules out most unlike sets before they are compared.
+BITMAP_WORDS = 16
+
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 _FACTORS = mix(_SEEDS) | np.uint64(1)
 
@@ -72,6 +76,15 @@ def signature(found: np.ndarray) -> np.ndarray:
     return mix(least + _SEEDS)
 
 
+def bitmap(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the hashes falls on each bit.
+
+    Two sets' bitmaps differ in no more bits than the sets differ in members.
+    """
+    bits = np.bincount((found % np.uint64(64 * BITMAP_WORDS)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         known = WordHashes()
@@ -90,7 +103,8 @@ def _sets(size: int):
         known = WordHashes()
         for batch in batches:
             for key, text in zip(batch.column("node"), batch.column("text")):
-                yield key.as_py(), shingles(known, text.as_py().encode(), size).view(np.int64)
+                found = shingles(known, text.as_py().encode(), size)
+                yield key.as_py(), found.view(np.int64), bitmap(found)
 
     return rows
 
@@ -139,7 +153,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     involved = meet.select(F.explode(F.array("first", "node")).alias("id"))
     sources = settled(sources.join(involved, "id", "left_semi").distinct())
     sets = settled(map_rows(join_checked(texts, sources, ["id", "digest"], max_rows=BROADCAST_ROWS).select(F.col("id").alias("node"), "text"), _sets(size),
-                            "node long, shingles array<long>", 200))
+                            "node long, shingles array<long>, bits array<long>", 200))
 
     ahead = join_checked(sets.withColumnRenamed("node", "first"), meet.select("first").distinct(), "first", "left_semi", BROADCAST_ROWS)
     ahead = ahead.withColumnRenamed("shingles", "ahead")
@@ -158,8 +172,10 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     right = join_checked(sets, right, "node", max_rows=BROADCAST_ROWS)
     a, b = left.alias("a"), right.alias("b")
     most = F.least("a.shared", "b.shared") + F.least(F.expr("a.n - a.shared"), F.expr("b.n - b.shared"))
+    differ = sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
     late = settled(a.join(b, (F.col("a.first") == F.col("b.first")) & (F.col("a.component") != F.col("b.component"))
                           & similar(most, F.col("a.n"), F.col("b.n"))
+                          & similar((F.col("a.n") + F.col("b.n") - differ) / 2, F.col("a.n"), F.col("b.n"))
                           & similar(F.size(F.array_intersect("a.shingles", "b.shingles")), F.col("a.n"), F.col("b.n")))
                    .select(F.col("a.component").alias("first"), F.col("b.component").alias("second")).distinct())
     if not late.isEmpty():
