@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from probelake.functions.timeparts import month_start, year
 from probelake.schemas import BASE_NAMES
 
+# Columns of a sampled measurement.
+SAMPLE_COLUMNS = ["id", "test_name", "probe_cc", "probe_asn", "measurement_start_time"]
+
+
 def _mst() -> Column:
     return F.col("measurement_start_time")
 
@@ -65,12 +69,12 @@ def stratified_sample(dm: DataFrame, fraction: float = 0.01, seed: int = 42, str
     within a range.  A stratum that falls short is sampled again with all
     its rows.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in BASE_NAMES], F.col("test_keys_json"))
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in BASE_NAMES], F.col("test_keys_digest"))
     # stratum label that keeps NULL apart from every value
     label = F.concat(F.col(strata).isNull().cast("string"), F.coalesce(F.col(strata), F.lit("")))
     # the rows are read several times below; one reliable checkpoint in the
     # shared folder keeps them from being re-derived for every read
-    df = dm.withColumn("_key", key).withColumn("_s", label).checkpoint(eager=True)
+    df = dm.select(*SAMPLE_COLUMNS, key.alias("_key"), label.alias("_s")).checkpoint(eager=True)
     sizes = df.groupBy("_s").agg(F.count("*").alias("_n"))
     sizes = sizes.withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_n") * fraction)).cast("long"))
     # keep probability with head room of 4 standard deviations plus 16 rows
@@ -87,8 +91,6 @@ def stratified_sample(dm: DataFrame, fraction: float = 0.01, seed: int = 42, str
     before = Window.partitionBy("_s").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0)))
     pool = pool.join(per_bucket.drop("_c"), ["_s", "_bucket"])
-    within = Window.partitionBy("_s", "_bucket").orderBy("_key", *BASE_NAMES)
+    within = Window.partitionBy("_s", "_bucket").orderBy("_key", *SAMPLE_COLUMNS)
     pool = pool.withColumn("_rank", F.col("_offset") + F.row_number().over(within))
-    return pool.where(F.col("_rank") <= F.col("_k")).select(
-        "id", "test_name", "probe_cc", "probe_asn", "measurement_start_time"
-    )
+    return pool.where(F.col("_rank") <= F.col("_k")).select(*SAMPLE_COLUMNS)

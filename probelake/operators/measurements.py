@@ -87,6 +87,20 @@ def distinct_measurements(
     return recs.select(*BASE_NAMES, "test_keys_json").distinct()
 
 
+def distinct_records(
+    tables: InputTables,
+    tests: Iterable[str] = TESTS,
+    encoding: str = DEFAULT_ENCODING,
+) -> DataFrame:
+    """The rows of ``distinct_measurements`` for jobs that do not read the test results.
+
+    ``test_keys_digest`` takes the place of ``test_keys_json``, so long results such
+    as logs are compared without being shuffled.
+    """
+    recs = key_records(tables, tests, None, encoding)
+    return recs.select(*BASE_NAMES, F.unhex(F.sha2("test_keys_json", 256)).alias("test_keys_digest")).distinct()
+
+
 def measurements_of(tables: InputTables, test_name: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Distinct measurements of one test with its typed ``test_keys`` struct."""
     df = distinct_measurements(tables, [test_name], encoding)
