@@ -21,6 +21,7 @@ from probelake.operators import quality as Q
 from probelake.operators.measurements import (
     batch_records,
     distinct_measurements,
+    distinct_records,
     facts,
     key_records,
     measurements_of,
@@ -32,7 +33,7 @@ from probelake.operators.star import fact_table, report_table, start_time_table
 from probelake.plans import load as L
 from probelake.plans import report as R
 from probelake.schemas import BASE_NAMES, FACT_COLUMNS, START_TIME
-from probelake.sources.lake import Lake, read_legacy_batches
+from probelake.sources.lake import Lake, read_legacy_batches, write_legacy_batches
 from probelake.sources.manifest import lines_of_keys, require_objects
 from probelake.sources.tables import InputTables
 from probelake.streaming import arrivals as S
@@ -169,17 +170,12 @@ def run_population_report_by_test(spark: SparkSession, tables_dir: str, year: in
 
 def run_legacy_lake_scan(spark: SparkSession, tables_dir: str, test_name: str = DEFAULT_TEST,
                          batches: list[str] | None = None) -> DataFrame:
-    """Store a test's time dimension in the per-batch folder layout and read it back."""
+    """Store a test's tables in the per-batch folder layout and read the time dimension back."""
     tables = _setup(spark, tables_dir)
     lake = _lake(spark)
     L.load_history(tables, lake, tests=[test_name])
     legacy_root = f"{lake.root}/legacy"
-    times = lake.read("start_time_table", test_name)
-    for row in times.select("batch").distinct().collect():
-        batch = row["batch"]
-        body = times.where(F.col("batch") == batch).select(*START_TIME.fieldNames())
-        body.write.mode("overwrite").partitionBy("year", "month").parquet(
-            f"{legacy_root}/{test_name}/start_time_table/{batch}.parquet")
+    write_legacy_batches(lake, legacy_root, test_name)
     return read_legacy_batches(spark, legacy_root, test_name, batches)
 
 
@@ -239,7 +235,7 @@ def _keys_of(tables: InputTables, test_name: str) -> DataFrame:
 
 
 def _all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_measurements(_setup(spark, tables_dir))
+    return distinct_records(_setup(spark, tables_dir))
 
 
 def _facts(spark: SparkSession, tables_dir: str, tests=TESTS) -> DataFrame:

@@ -9,7 +9,8 @@ The records of all requested pairs are parsed in one pass and staged once as
 a narrow Parquet table in the lake folder; the three tables are then derived
 from that staged table.  Staging cuts the lineage, so a lost executor
 re-reads staged files instead of re-parsing raw JSON, and it replaces the
-in-memory cache the three writes would otherwise share.
+in-memory cache the three writes would otherwise share.  A load that succeeds
+removes its staged table.
 
 Entry points:
 
@@ -80,7 +81,7 @@ def stage(
     if keys is not None:
         recs = recs.join(keys.select("key").distinct(), "key", "left_semi")
     staged = recs.select(*BY, *FACT_COLUMNS, "report_filename")
-    path = f"{lake.root.rstrip('/')}/_staging/{run_id}"
+    path = lake.staging_path(run_id)
     staged.write.mode("errorifexists").parquet(path)
     return tables.spark.read.parquet(path)
 
@@ -217,6 +218,7 @@ def load_history(
         replace_pairs(lake, staged, [(r[0], r[1]) for r in pairs.collect()])
     _write_log(lake, pairs, run_id)
     _write_summary(lake, tables, staged, pairs, run_id, tests, batches)
+    lake.remove_staging(run_id)
     out = lake.read("test_table").join(pairs, list(BY), "left_semi")
     return out.select(*BY, *FACT_COLUMNS)
 
@@ -250,6 +252,7 @@ def load_pairs(
     replace_pairs(lake, staged, pairs)
     _write_log(lake, wanted, run_id)
     _write_summary(lake, tables, staged, wanted, run_id, tests, batches)
+    lake.remove_staging(run_id)
     return lake.read("test_table").join(wanted, list(BY), "left_semi").select(*BY, *FACT_COLUMNS)
 
 
@@ -321,15 +324,13 @@ def incremental_load(tables: InputTables, lake: Lake, watermark: str, tests: Seq
         .distinct()
     )
     pairs = [(r["test_name"], r["batch"]) for r in affected.collect()]
-    before_path = f"{lake.root.rstrip('/')}/_staging/before-{uuid.uuid4().hex}"
     wanted = spark.createDataFrame(pairs, "test_name string, batch string")
     try:
         before = lake.read("test_table").join(wanted, list(BY), "left_semi")
     except AnalysisException:
         before = _empty(spark, "test_table")
-    before.select(*BY, *FACT_COLUMNS).write.parquet(before_path)
-    after = load_pairs(tables, lake, pairs, encoding=encoding)
-    added = after.subtract(spark.read.schema(lake_schema("test_table")).parquet(before_path).select(*BY, *FACT_COLUMNS))
+    before = before.select(*BY, *FACT_COLUMNS).checkpoint()
+    added = load_pairs(tables, lake, pairs, encoding=encoding).subtract(before)
     newest = listing.agg(F.max("uploaded_at").alias("watermark"))
     newest.write.mode("overwrite").parquet(f"{lake.root.rstrip('/')}/_watermark")
     return added

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from probelake.operators.sinks import write_partitioned
 from probelake.schemas import LOAD_LOG, START_TIME, lake_schema
 
 TABLES = ("test_table", "start_time_table", "report_table")
@@ -55,27 +57,59 @@ class Lake:
     def summary_path(self) -> str:
         return f"{self.root.rstrip('/')}/_load_summary"
 
+    def staging_path(self, run_id: str) -> str:
+        """Folder of the records that the load ``run_id`` has parsed."""
+        return f"{self.root.rstrip('/')}/_staging/{run_id}"
+
+    def remove_staging(self, run_id: str) -> None:
+        """Delete what the load ``run_id`` has staged, once its tables are written."""
+        store, folder = _hadoop(self.spark, self.staging_path(run_id))
+        store.delete(folder, True)
+
+
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as its own type."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def write_legacy_batches(lake: Lake, root: str, test_name: str) -> None:
+    """Copy a test's three tables to one folder per batch: ``{root}/{t}/{table}/{batch}.parquet/``.
+
+    Each table is written in one job, split by batch; the batches' folders are then
+    given their names.  The tables' folders must not exist yet.
+    """
+    for table in TABLES:
+        path = f"{root.rstrip('/')}/{test_name}/{table}"
+        parts = ["batch", "year", "month"] if table == "start_time_table" else ["batch"]
+        write_partitioned(lake.read(table, test_name).drop("test_name"), path, parts, mode="errorifexists")
+        store, folder = _hadoop(lake.spark, path)
+        for entry in store.listStatus(folder):
+            name = entry.getPath().getName()
+            if name.startswith("batch="):
+                store.rename(entry.getPath(), _hadoop(lake.spark, f"{path}/{name.removeprefix('batch=')}.parquet")[1])
+
 
 def read_legacy_batches(
-    spark: SparkSession, root: str, test_name: str, batches: list[str] | None = None
+    spark: SparkSession, root: str, test_name: str, batches: list[str] | None = None, table: str = "start_time_table"
 ) -> DataFrame:
-    """Time dimension stored one folder per batch: ``{root}/{t}/start_time_table/{batch}.parquet/``.
+    """A table stored one folder per batch: ``{root}/{t}/{table}/{batch}.parquet/``.
 
-    Each batch folder holds ``year=Y/month=M/`` sub-folders, which Spark's
-    partition discovery cannot read in one scan across batches.  Instead one
-    glob scan reads every batch's leaf folders, and ``batch``, ``year`` and
-    ``month`` are recovered from each file's path (NULL for the default
+    Each batch folder of the time dimension holds ``year=Y/month=M/`` sub-folders,
+    which Spark's partition discovery cannot read in one scan across batches.
+    Instead one glob scan reads every batch's leaf folders, and ``batch``, ``year``
+    and ``month`` are recovered from each file's path (NULL for the default
     partition).  The result is the distinct union over the listed batches; a
     batch without rows contributes nothing.
     """
-    from pyspark.errors import AnalysisException
-
-    base = f"{root.rstrip('/')}/{test_name}/start_time_table"
-    file_schema = StructType([f for f in START_TIME.fields if f.name not in ("year", "month")])
+    base = f"{root.rstrip('/')}/{test_name}/{table}"
+    timed = table == "start_time_table"
+    columns = [f for f in lake_schema(table).fields if f.name not in ("test_name", "batch")]
+    file_schema = StructType([f for f in columns if not (timed and f.name in ("year", "month"))])
     try:
-        df = spark.read.schema(file_schema).parquet(f"{base}/*.parquet/year=*/month=*")
+        df = spark.read.schema(file_schema).parquet(f"{base}/*.parquet" + ("/year=*/month=*" if timed else ""))
     except AnalysisException:
-        return spark.createDataFrame([], START_TIME)
+        return spark.createDataFrame([], START_TIME if timed else file_schema)
     path = F.col("_metadata.file_path")
 
     def part(name: str) -> F.Column:
@@ -84,10 +118,9 @@ def read_legacy_batches(
 
     df = df.select(
         *file_schema.fieldNames(),
-        part("month").alias("month"),
-        part("year").alias("year"),
-        F.regexp_extract(path, r"/([^/]*)\.parquet/year=", 1).alias("_batch"),
+        *([part("month").alias("month"), part("year").alias("year")] if timed else []),
+        F.regexp_extract(path, r"/([^/]*)\.parquet/(year=[^/]*/month=[^/]*/)?[^/]*$", 1).alias("_batch"),
     )
     if batches is not None:
         df = df.where(F.col("_batch").isin(list(batches)))
-    return df.select(*START_TIME.fieldNames()).distinct()
+    return df.select(*(START_TIME if timed else file_schema).fieldNames()).distinct()

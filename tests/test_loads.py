@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from probelake.plans import jobs, load
-from probelake.sources.lake import TABLES, Lake
+import os
+
+from probelake.plans import jobs, load, report
+from probelake.sources.lake import TABLES, Lake, read_legacy_batches, write_legacy_batches
 from probelake.sources.tables import InputTables
 
 
@@ -21,6 +23,20 @@ def test_resumed_load_equals_full_load(spark, data_dir, monkeypatch):
         assert rows(lakes[0], table) == rows(lakes[1], table)
 
 
+def test_per_batch_layout_gives_the_same_report(spark, data_dir):
+    tables, lake = InputTables(spark, f"{data_dir}/sf0.001"), jobs._lake(spark)
+    load.load_history(tables, lake, tests=["http_requests"])
+    assert not os.listdir(f"{lake.root.removeprefix('file:')}/_staging")
+    old = f"{lake.root}/old"
+    write_legacy_batches(lake, old, "http_requests")
+    facts, times, reports = (read_legacy_batches(spark, old, "http_requests", table=t) for t in TABLES)
+    codes = report.report_codes(tables.population, tables.country_codes)
+    got = report.population_report(load.facts_with_year(facts, times), codes)
+    want = report.population_report(load.facts_with_year(*load.consolidated(lake, "http_requests")), codes)
+    assert want.count() > 0 and sorted(got.collect()) == sorted(want.collect())
+    assert reports.count() == lake.read("report_table", "http_requests").drop("test_name", "batch").distinct().count()
+
+
 def test_nothing_to_load(spark, data_dir):
     tables, lake = InputTables(spark, f"{data_dir}/sf0.001"), jobs._lake(spark)
     assert load.load_pairs(tables, lake, []).count() == 0
