@@ -106,6 +106,16 @@ def test_near_duplicate_groups(docs):
         {k: (len(sets[k]), group[k], group[k] == k) for k in sets}
 
 
+def test_bitmaps_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for common, own in ((0, 1), (50, 5), (300, 80), (5000, 900)):
+        both = rng.integers(0, 2**63, common, np.uint64)
+        a, b = (near_dup.bitmap(np.append(both, rng.integers(0, 2**63, own, np.uint64))) for _ in range(2))
+        assert len(a) == near_dup.BITMAP_WORDS
+        assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= 2 * own
+    assert not near_dup.bitmap(np.empty(0, np.uint64)).any()
+
+
 def test_repeated_chunks_of_lines_stay_once(spark):
     pick = random.Random(2)
     passage = [f"shared line {i}" for i in range(12)]
