@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probelake.config import TESTS, UNKNOWN_COUNTRY, UNKNOWN_NETWORK
+from probelake.config import TESTS, UNKNOWN_COUNTRY, UNKNOWN_NETWORK, work_root
 from probelake.functions.timeparts import month_start, weekday, hour, year
 from probelake.schemas import BASE_NAMES
 
@@ -185,7 +185,8 @@ def conflicting_measurement_ids(dm: DataFrame) -> DataFrame:
     so even an id shared by a large share of all rows is spread over many
     tasks.  Only ids with several records are unpivoted.
     """
-    df = dm.where(F.col("id").isNotNull())
+    work_root(dm.sparkSession)
+    df = dm.where(F.col("id").isNotNull()).select(*BASE_NAMES).checkpoint()
     many = df.groupBy("id").agg(F.count("*").alias("versions")).where(F.col("versions") > 1)
     conflicted = df.join(many.select("id"), "id", "left_semi")
     names = sorted(n for n in BASE_NAMES if n != "id")
@@ -245,34 +246,33 @@ def _month_networks(dm: DataFrame) -> DataFrame:
 
 def probe_activity_trend(dm: DataFrame) -> DataFrame:
     """Active networks per country and month, with the change from the month before."""
-    cur = _month_networks(dm)
-    prev = cur.select(
-        "probe_cc",
-        F.add_months("month", 1).alias("month"),
-        F.col("networks").alias("previous"),
-    )
-    out = cur.join(prev, ["probe_cc", "month"], "left")
-    out = out.withColumn("previous", F.coalesce("previous", F.lit(0)).cast("long"))
+    by_month = Window.partitionBy("probe_cc").orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    previous = F.when(follows, F.lag("networks").over(by_month)).otherwise(0).cast("long")
+    out = _month_networks(dm).withColumn("previous", previous)
     return out.select("probe_cc", "month", "networks", "previous", (F.col("networks") - F.col("previous")).alias("change"))
 
 
 def report_summary(dm: DataFrame) -> DataFrame:
-    """One row per report and test: size, time span, runtime, countries, main network."""
-    df = dm.where(F.col("report_id").isNotNull())
-    main = (
-        df.where(F.col("probe_asn").isNotNull())
-        .groupBy("report_id", "test_name", "probe_asn").count()
-        .groupBy("report_id", "test_name")
-        .agg(F.min_by("probe_asn", F.struct(-F.col("count"), F.col("probe_asn"))).alias("probe_asn"))
-    )
-    out = df.groupBy("report_id", "test_name").agg(
-        F.count("*").alias("measurements"),
-        F.min(_mst()).alias("first_time"),
-        F.max(_mst()).alias("last_time"),
-        F.sum("test_runtime").alias("runtime"),
+    """One row per report and test: size, time span, runtime, countries, main network.
+
+    Measurements are first reduced to one row per network and country of a report, so
+    the window that adds up a network's countries stays small.
+    """
+    report = ["report_id", "test_name"]
+    parts = dm.where(F.col("report_id").isNotNull()).groupBy(*report, "probe_asn", "probe_cc").agg(
+        F.count("*").alias("n"), F.min(_mst()).alias("first"), F.max(_mst()).alias("last"), F.sum("test_runtime").alias("runtime")
+    )
+    parts = parts.withColumn("of_network", F.sum("n").over(Window.partitionBy(*report, "probe_asn")))
+    largest = F.when(F.col("probe_asn").isNotNull(), F.struct(-F.col("of_network"), F.col("probe_asn")))
+    return parts.groupBy(*report).agg(
+        F.sum("n").alias("measurements"),
+        F.min("first").alias("first_time"),
+        F.max("last").alias("last_time"),
+        F.sum("runtime").alias("runtime"),
         F.countDistinct("probe_cc").alias("countries"),
+        F.min_by("probe_asn", largest).alias("probe_asn"),
     )
-    return out.join(main, ["report_id", "test_name"], "left")
 
 
 def first_last_seen_per_asn(dm: DataFrame) -> DataFrame:
@@ -453,10 +453,10 @@ def country_year_rollup(facts: DataFrame) -> DataFrame:
 
 def year_over_year_growth(by_country_year: DataFrame) -> DataFrame:
     """Yearly change of fact counts per test and country."""
-    cur = by_country_year.where(F.col("probe_cc").isNotNull())
-    prev = cur.select("test_name", "probe_cc", (F.col("year") + 1).alias("year"), F.col("count").alias("previous"))
-    out = cur.join(prev, ["test_name", "probe_cc", "year"], "left")
-    out = out.withColumn("previous", F.coalesce("previous", F.lit(0)).cast("long"))
+    by_year = Window.partitionBy("test_name", "probe_cc").orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year") - 1
+    previous = F.when(follows, F.lag("count").over(by_year)).otherwise(0).cast("long")
+    out = by_country_year.where(F.col("probe_cc").isNotNull()).withColumn("previous", previous)
     return out.select(
         "test_name", "probe_cc", "year", "count", "previous",
         _rate(F.col("count") - F.col("previous"), F.col("previous")).alias("growth"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from probelake.config import work_root
 from probelake.functions.timeparts import month_start, year
 from probelake.schemas import BASE_NAMES
 
@@ -50,11 +51,11 @@ def heavy_networks(dm: DataFrame, min_share: float = 0.015) -> DataFrame:
     its counts are exact.  Networks between 1% and 2% of rows may or may
     not be reported; the 1.5% cut sits between the two.
     """
-    total = dm.agg(F.count("*").alias("_n")).withColumn("_one", F.lit(1))
-    counts = dm.where(F.col("probe_asn").isNotNull()).groupBy("probe_asn").agg(F.count("*").alias("count_estimate"))
-    out = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return out.where(F.col("count_estimate") >= F.col("_n") * min_share).select(
-        "probe_asn", "count_estimate", (F.col("count_estimate") / F.col("_n")).alias("share")
+    work_root(dm.sparkSession)
+    counts = dm.groupBy("probe_asn").agg(F.count("*").alias("count_estimate")).checkpoint()
+    total = F.lit(counts.agg(F.sum("count_estimate")).first()[0])
+    return counts.where(F.col("probe_asn").isNotNull() & (F.col("count_estimate") >= total * min_share)).select(
+        "probe_asn", "count_estimate", (F.col("count_estimate") / total).alias("share")
     )
 
 

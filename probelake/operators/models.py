@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.config import work_root
@@ -102,10 +102,8 @@ def country_profiles(http: DataFrame, tor: DataFrame, vanilla: DataFrame, psipho
     out = parts[0]
     for part in parts[1:]:
         out = out.join(part, "probe_cc", "full")
-    everyone = Window.partitionBy()
-    return out.select(
-        "probe_cc", *[F.coalesce(F.col(n), F.avg(n).over(everyone), F.lit(0.0)).alias(n) for n in names]
-    )
+    means = out.agg(*[F.coalesce(F.avg(n), F.lit(0.0)).alias(n) for n in names]).first()
+    return out.fillna(means.asDict())
 
 
 PROFILE_COLUMNS = ("http_mismatch", "tor_unreachable", "vanilla_tor_failure", "psiphon_failure", "meek_failure")
@@ -140,8 +138,10 @@ def vanilla_tor_success_model(vt_keys: DataFrame, split: str = "2020-01-01 00:00
         "transport": F.coalesce(F.col("transport_name"), F.lit("")),
         "version": F.coalesce(F.col("tor_version"), F.lit("")),
     }
+    work_root(vt_keys.sparkSession)
+    # read once for every level below and once for scoring
     df = df.select("id", "success", _mst(), *[v.alias(k) for k, v in keys.items()],
-                   F.col("success").cast("double").alias("y"))
+                   F.col("success").cast("double").alias("y")).checkpoint()
     cutoff = F.to_timestamp(F.lit(split))
     train = df.where(_mst() < cutoff)
     score = df.where(_mst() >= cutoff)
