@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from probelake.config import prepare_session
 from probelake.operators.measurements import distinct_measurements
 from probelake.plans import jobs
@@ -33,3 +35,8 @@ def test_report_plan(spark, data_dir):
     df = jobs.run_population_top_n_by_year(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
     assert "Cartesian" not in plan and "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.run_report_summary, jobs.run_probe_activity_trend, jobs.run_year_over_year_growth])
+def test_summaries_parse_once(spark, data_dir, job):
+    assert _plan(job(spark, f"{data_dir}/sf0.001")).count("from_json(StructField(id,StringType") == 1
