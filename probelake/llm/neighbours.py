@@ -2,9 +2,12 @@
 
 A bounded sample is halved again and again until its parts are small; their means are
 the centroids of equally filled posting lists.  Every vector joins the list of its
-nearest centroid and, near a boundary, those of others almost as near.  A query reads
-the lists whose centroids are not much farther than its nearest one.  Centroids are
-looked up by walking a graph of their neighbours, which fits each worker's memory.
+nearest centroid and, near a boundary, those of others almost as near; these are looked
+up by walking a graph of the centroids' neighbours, which fits each worker's memory.
+
+A query reads the lists with the nearest centroids.  How many depends on the vectors and
+grows with the table, so each search measures it: a sample of the queries is compared
+with every vector, and as many lists are read as hold the wanted share of what was found.
 
 Lists are joined with queries in blocks of bounded size.  Equal vectors are searched
 once, with as many of their ids as a result can hold, so copies cost nothing.
@@ -29,10 +32,12 @@ LIST_SIZE = 250
 # Vectors and queries that meet in one task at a time.
 BLOCK = 5_000
 
-# A vector joins up to REPLICAS lists whose squared distance is within the first ratio of
-# the least; a query reads up to PROBES lists within the second.
+# A vector joins up to REPLICAS lists whose squared distance is within this ratio of the least.
 REPLICAS, BOUNDARY = 4, 1.15
-PROBES, PRUNE = 48, 1.8
+
+# Queries that are compared with every vector, and the share of their true neighbours
+# that the lists read must hold.
+TRIALS, RECALL = 256, 0.97
 
 
 @dataclass
@@ -114,19 +119,50 @@ def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([vectors, rest])
 
 
+def looking(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Queries among lifted vectors: scaled to the same length, which changes no order."""
+    size = np.sqrt((vectors**2).sum(1, keepdims=True))
+    return np.column_stack([vectors * (longest / size), np.zeros(len(vectors))])
+
+
+def nearest_lists(points: np.ndarray, centroids: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest of all centroids for each point with their squared distances, nearest first."""
+    dist = squared_distances(points, centroids)
+    lists = np.argsort(dist, axis=1, kind="stable")[:, :wanted]
+    return lists, np.take_along_axis(dist, lists, axis=1)
+
+
+def reach(graph: CentroidGraph, longest: float, queries: np.ndarray, found: np.ndarray) -> tuple[int, float]:
+    """How many lists a query must read, and up to which ratio of the least squared distance.
+
+    ``found`` has a true neighbour of the query in the same row of ``queries``.
+    """
+    needed, ratio = [], []
+    for start in range(0, len(queries), 256):
+        order, dist = nearest_lists(looking(queries[start:start + 256], longest), graph.centroids, len(graph.centroids))
+        lists, near = graph.search(lifted(found[start:start + 256], longest), REPLICAS)
+        held = near <= BOUNDARY * near[:, :1] + 1e-12
+        at = np.where(held, np.take_along_axis(np.argsort(order, axis=1), lists, axis=1), len(graph.centroids)).min(axis=1)
+        needed.append(at + 1)
+        ratio.append(dist[np.arange(len(at)), at] / np.maximum(dist[:, 0], 1e-12))
+    needed, ratio = np.concatenate(needed), np.concatenate(ratio)
+    most = int(np.quantile(needed, RECALL, method="higher"))
+    return most, float(ratio[needed <= most].max())
+
+
 def _placed(graph: CentroidGraph, longest: float, most: int, ratio: float, query: bool):
     """Task that gives each vector the lists it belongs to or looks into."""
+    step = min(max(100_000 // most, 1), 2000)
+
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.iloc[start:start + 2000]
+            for start in range(0, len(batch), step):
+                part = batch.iloc[start:start + step]
                 vectors = np.array(part["vector"].tolist(), float)
                 if query:
-                    size = np.sqrt((vectors**2).sum(1, keepdims=True))
-                    points = np.column_stack([vectors * (longest / size), np.zeros(len(vectors))])
+                    lists, dist = nearest_lists(looking(vectors, longest), graph.centroids, most)
                 else:
-                    points = lifted(vectors, longest)
-                lists, dist = graph.search(points, most)
+                    lists, dist = graph.search(lifted(vectors, longest), most)
                 row, col = np.nonzero(dist <= ratio * dist[:, :1] + 1e-12)
                 yield pd.DataFrame({"list": lists[row, col], "point": part["point"].to_numpy()[row], "vector": part["vector"].to_numpy()[row]})
 
@@ -154,12 +190,31 @@ def _best(k: int):
                 for query, row, floor in zip(part["point"], scores, least):
                     at = np.flatnonzero(row >= floor)
                     at = at[np.lexsort((ids[at], -row[at]))][:k]
-                    out.append(pd.DataFrame({"query": query, "point": ids[at], "score": row[at]}))
-        return pd.concat(out) if out else pd.DataFrame({"query": [], "point": [], "score": []})
+                    out.append((np.full(len(at), query), ids[at], row[at]))
+        return pd.DataFrame(dict(zip(("query", "point", "score"), map(np.concatenate, zip(*out)) if out else ([], [], []))))
 
     return rows
 
 
+def _tried(points: DataFrame, searched: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """A sample of the queries, each next to one of its ``k`` true nearest other vectors."""
+    trials = searched.orderBy(F.xxhash64("point"), "point").limit(TRIALS).select("point", "vector").toPandas()
+    score = _best(k + 1)
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield score(trials, batch)
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "point")
+    best = points.select("point", "vector").mapInPandas(rows, "query long, point long, score double")
+    best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
+    best = points.join(F.broadcast(best), "point").select("query", "vector").toPandas()
+    asked = dict(zip(trials["point"], trials["vector"]))
+    queries, found = (np.array([list(v) for v in side], float) for side in (best["query"].map(asked), best["vector"]))
+    other = (queries != found).any(axis=1)
+    return queries[other], found[other]
+
+
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id`` and ``vector`` (doubles) of the rows that can take part."""
     found = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -189,9 +244,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     fitted = lifted(np.array(sample.tolist(), float), longest)
     graph = CentroidGraph.build(balanced_centroids(fitted, min(-(-size // LIST_SIZE), max(len(fitted) // 8, 1))))
 
+    tried = _tried(points, searched, k)
+    most, ratio = reach(graph, longest, *tried) if len(tried[0]) else (1, 1.0)
+
     placed = "list long, point long, vector array<double>"
     lists = points.mapInPandas(_placed(graph, longest, REPLICAS, BOUNDARY, False), placed)
-    looks = searched.select("point", "vector").mapInPandas(_placed(graph, longest, PROBES, PRUNE, True), placed)
+    looks = searched.select("point", "vector").mapInPandas(_placed(graph, longest, most, ratio, True), placed)
     lists, looks = settled(lists), settled(looks)
 
     # Both sides of a list are cut into blocks, and every block meets every other.

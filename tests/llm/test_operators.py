@@ -181,6 +181,20 @@ def test_neighbours_with_copies_and_broken_vectors(spark):
     assert set(found) == set(range(0, 600, 20)) and hits >= 0.9 * 600
 
 
+def test_neighbours_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 10)
+    table = np.random.default_rng(7).normal(size=(8000, 64))
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    frame = spark.createDataFrame(list(enumerate(table.tolist())), "vec_id long, embedding array<double>")
+    found: dict = {}
+    for r in neighbours.nearest(frame, frame.where("vec_id % 40 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = table[::40] @ table.T
+    scores[np.arange(200), np.arange(0, 8000, 40)] = -np.inf
+    hits = sum(len(found[40 * i] & {*np.argsort(-row)[:20].tolist()}) for i, row in enumerate(scores))
+    assert hits >= 0.9 * 200 * 20
+
+
 def test_quality_on_held_out_documents(spark):
     pick = random.Random(4)
     def text(good: bool) -> str:
