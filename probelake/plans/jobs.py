@@ -67,22 +67,27 @@ def run_load_batch(spark: SparkSession, tables_dir: str, test_name: str = DEFAUL
     return L.load_batch(tables, _lake(spark), test_name, batch)
 
 
-def run_start_time_table(spark: SparkSession, tables_dir: str, test_name: str = DEFAULT_TEST,
-                         batch: str = DEFAULT_BATCH) -> DataFrame:
-    """The time dimension a batch load writes."""
-    tables = _setup(spark, tables_dir)
-    lake = _lake(spark)
-    L.load_batch(tables, lake, test_name, batch)
-    return lake.read("start_time_table", test_name, [batch]).select(*START_TIME.fieldNames())
+def _loaded(spark: SparkSession, tables_dir: str, test_name: str | None, batch: str | None) -> Lake:
+    """A new lake with one test or all of them, for one batch or the whole manifest."""
+    tables, lake = _setup(spark, tables_dir), _lake(spark)
+    tests = TESTS if test_name is None else [test_name]
+    if batch is None:
+        L.load_history(tables, lake, tests)
+    else:
+        L.load_pairs(tables, lake, [(test, batch) for test in tests])
+    return lake
 
 
-def run_report_table(spark: SparkSession, tables_dir: str, test_name: str = DEFAULT_TEST,
-                     batch: str = DEFAULT_BATCH) -> DataFrame:
-    """The report dimension a batch load writes."""
-    tables = _setup(spark, tables_dir)
-    lake = _lake(spark)
-    L.load_batch(tables, lake, test_name, batch)
-    return lake.read("report_table", test_name, [batch]).select("report_id", "report_filename")
+def run_start_time_table(spark: SparkSession, tables_dir: str, test_name: str | None = None,
+                         batch: str | None = None) -> DataFrame:
+    """The distinct rows of the time dimension that a load writes (default: every test and batch)."""
+    return _loaded(spark, tables_dir, test_name, batch).read("start_time_table").select(*START_TIME.fieldNames()).distinct()
+
+
+def run_report_table(spark: SparkSession, tables_dir: str, test_name: str | None = None,
+                     batch: str | None = None) -> DataFrame:
+    """The distinct rows of the report dimension that a load writes (default: every test and batch)."""
+    return _loaded(spark, tables_dir, test_name, batch).read("report_table").select("report_id", "report_filename").distinct()
 
 
 def run_load_month(spark: SparkSession, tables_dir: str, batch: str = DEFAULT_BATCH) -> DataFrame:
@@ -179,11 +184,11 @@ def run_legacy_lake_scan(spark: SparkSession, tables_dir: str, test_name: str =
     return read_legacy_batches(spark, legacy_root, test_name, batches)
 
 
-def run_parse_measurements(spark: SparkSession, tables_dir: str, test_name: str = DEFAULT_TEST,
-                           batch: str = DEFAULT_BATCH) -> DataFrame:
-    """Typed records of one test in one manifest batch, repeats kept."""
+def run_parse_measurements(spark: SparkSession, tables_dir: str, test_name: str | None = None,
+                           batch: str | None = None) -> DataFrame:
+    """Typed records of each test in each manifest batch (or of the given ones), repeats kept."""
     tables = _setup(spark, tables_dir)
-    recs = batch_records(tables, [test_name], [batch])
+    recs = batch_records(tables, TESTS if test_name is None else [test_name], None if batch is None else [batch])
     return recs.select("key", *BASE_NAMES)
 
 

@@ -41,3 +41,18 @@ def test_nothing_to_load(spark, data_dir):
     tables, lake = InputTables(spark, f"{data_dir}/sf0.001"), jobs._lake(spark)
     assert load.load_pairs(tables, lake, []).count() == 0
     assert load.incremental_load(tables, lake, "2999-01-01 00:00:00").count() == 0
+
+
+def test_table_jobs_cover_every_test_and_batch(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    records = jobs.run_parse_measurements(spark, folder).collect()
+    pairs = {(r.report_id, r.report_filename) for r in records}
+    times = {t for r in records for t in (r.measurement_start_time, r.test_start_time)}
+    assert len({r.test_name for r in records}) > 1
+    assert sorted(map(str, jobs.run_report_table(spark, folder).collect())) == sorted(f"Row(report_id={a!r}, report_filename={b!r})" for a, b in pairs)
+    found = [r.start_time for r in jobs.run_start_time_table(spark, folder).collect()]
+    assert len(found) == len(times) and set(found) == times
+    key = InputTables(spark, folder).manifest.where("key like '%-tor-%'").first()
+    one = jobs.run_report_table(spark, folder, "tor", key.batch).collect()
+    own = jobs.run_parse_measurements(spark, folder, "tor", key.batch).collect()
+    assert own and {tuple(r) for r in one} == {(r.report_id, r.report_filename) for r in own} and {r.test_name for r in own} == {"tor"}
