@@ -5,7 +5,11 @@ ends where a hash rolling over the last lines' hashes hits a given residue.  Lin
 put in front of a passage thus shift its chunks but leave them whole, and the same
 passage gives the same chunks in every document.  A chunk of several lines that
 occurs more than once stays in its first place only, once its bytes have been
-compared with those of that place.
+compared with those of that place.  From there the match is extended line by line in
+both directions, so that the whole run the two places have in common goes.
+
+A run is missed if no whole chunk of several lines lies in it, which happens to short
+ones, and lines next to a chunk stay if only a later place than its first shares them.
 """
 
 from __future__ import annotations
@@ -57,8 +61,43 @@ def _chunk_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
                        b"\n".join(lines[place["start"]:place["end"]]))
 
 
+def _line_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for key, digest, text in zip(*(batch.column(c) for c in ("id", "digest", "text"))):
+            yield key.as_py(), digest.as_py(), b"".join(map(xxhash.xxh3_128_digest, text.as_py().encode().split(b"\n")))
+
+
+def agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many lines two sequences of line digests have in common at their start."""
+    most = min(len(a), len(b))
+    done, step = 0, 32
+    while done < most:
+        end = min(done + step, most)
+        apart = (a[done:end] != b[done:end]).any(axis=1)
+        if apart.any():
+            return done + int(apart.argmax())
+        done, step = end, 2 * step
+    return most
+
+
+def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The matched chunks of a document and an earlier place, each extended to its whole run."""
+    for batch in batches:
+        for key, digest, *lines, places in zip(*(batch.column(c) for c in ("id", "digest", "lines", "ahead", "places"))):
+            own, ahead = (np.frombuffer(x.as_py(), np.int64).reshape(-1, 2) for x in lines)
+            reached: dict[int, int] = {}
+            for place in sorted(places.as_py(), key=lambda x: x["start"]):
+                start, end, at = place["start"], place["end"], place["at"]
+                if reached.get(start - at, 0) >= end:
+                    continue
+                after = end + agreeing(own[end:], ahead[at + end - start:])
+                before = start - agreeing(own[:start][::-1], ahead[:at][::-1])
+                reached[start - at] = after
+                yield key.as_py(), digest.as_py(), before, after
+
+
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Cut every multi-line chunk that an earlier place in the corpus already has.
+    """Cut every run of lines around a multi-line chunk that an earlier place in the corpus already has.
 
     Places are ordered by id, then by position.  Returns ``row`` (the input's columns
     but the text), ``n_lines``, ``n_removed`` and ``kept`` (the lines left).  A null
@@ -76,8 +115,15 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # The first place of each chunk; where other bytes have its hash, of each of them.
     first = bodies.groupBy("chunk", "body").agg(F.min(F.struct(*PLACE)).alias("first"))
-    gone = (bodies.join(first, ["chunk", "body"]).where(F.struct(*PLACE) > F.col("first"))
-            .groupBy(*keys).agg(F.collect_list(F.struct("start", "end")).alias("gone")))
+    pairs = settled(bodies.join(first, ["chunk", "body"]).where(F.struct(*PLACE) > F.col("first"))
+                    .groupBy(*keys, F.col("first.id").alias("first_id"), F.col("first.digest").alias("first_digest"))
+                    .agg(F.collect_list(F.struct("start", "end", F.col("first.start").alias("at"))).alias("places")))
+    involved = pairs.select(*keys).union(pairs.select("first_id", "first_digest")).distinct()
+    lines = settled(map_rows(texts.join(involved, keys, "left_semi").dropDuplicates(keys).select(*keys, "text"), _line_digests,
+                             "id long, digest long, lines binary", 500))
+    ahead = lines.select(F.col("id").alias("first_id"), F.col("digest").alias("first_digest"), F.col("lines").alias("ahead"))
+    runs = map_rows(pairs.join(lines, keys).join(ahead, ["first_id", "first_digest"]), _common_runs, "id long, digest long, start int, end int")
+    gone = runs.groupBy(*keys).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

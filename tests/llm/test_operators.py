@@ -131,6 +131,17 @@ def test_repeated_chunks_of_lines_stay_once(spark):
     assert [found[i].kept for i in (8, 9, 10, 11)] == ["", "one line", "one line", ""]
 
 
+def test_matched_chunks_grow_to_the_whole_common_run(spark):
+    passage = [f"shared line {i}" for i in range(30)]
+    texts = ["\n".join([f"before {i}", *passage, f"after {i}"]) for i in range(4)]
+    texts += [texts[0], "\n".join([*passage, *passage])]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    found = {r["row"]["doc_id"]: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert found[0].kept == texts[0]
+    assert [found[i].kept for i in (1, 2, 3)] == [f"before {i}\nafter {i}" for i in (1, 2, 3)]
+    assert (found[4].n_removed, found[4].kept) == (32, "") and (found[5].n_removed, found[5].kept) == (60, "")
+
+
 def test_fingerprints(spark, docs):
     found = by_id(fingerprints.fingerprint_texts(docs, ["doc_id"]))
     texts = texts_of(docs)
