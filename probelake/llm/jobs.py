@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.llm import bpe, fingerprints, line_dedup, near_dup, neighbours, packing, quality, substring_dedup, warc
+from probelake.llm import (
+    bpe,
+    filter_audit,
+    fingerprints,
+    line_dedup,
+    near_dup,
+    neighbours,
+    packing,
+    quality,
+    simhash_dedup,
+    substring_dedup,
+    warc,
+)
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +64,13 @@ def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.packed_documents(_read(spark, tables_dir, "documents"))
+
+
+def run_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order."""
+    return filter_audit.audited_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
+
+
+def run_simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in three bits at most."""
+    return simhash_dedup.near_duplicate_documents(_read(spark, tables_dir, "documents"))
