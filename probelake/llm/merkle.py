@@ -116,14 +116,15 @@ def build(rows: DataFrame, folder: str) -> None:
 
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT members, folded, siblings, subroot, node FROM {runs}
+  SELECT tree, place, folded, siblings, subroot, node FROM {runs}
   UNION ALL
-  SELECT c.members,
+  SELECT c.tree, c.place,
          transform(c.folded, f -> unhex(sha2(lower(hex(concat(n.before, f, n.after))), 256))),
          concat(c.siblings, n.before, n.after), coalesce(c.subroot, n.subroot), n.parent
   FROM climb c JOIN {nodes} n ON c.node = n.node
 )
-SELECT members, folded, siblings, coalesce(subroot, r.digest) AS subroot, r.digest AS root FROM climb c JOIN {root} r ON c.node = r.node
+SELECT tree, place, folded, siblings, coalesce(subroot, r.digest) AS subroot, r.digest AS root
+FROM climb c JOIN {root} r ON c.node = r.node
 """
 
 
@@ -138,7 +139,7 @@ def verify(spark: SparkSession, folder: str) -> DataFrame:
     members, digests = F.col("members"), F.col("members.digest")
     alone = (F.size(members) == 1) & (F.col("width") == 1)
     first = F.transform(members, lambda leaf, at: combined(_beside(digests, at)[0], leaf["found"], _beside(digests, at)[1]))
-    runs = leaves.select("members", F.when(alone, F.col("members.found")).otherwise(first).alias("folded"), F.lit(b"").alias("siblings"),
+    runs = leaves.select("tree", "place", F.when(alone, F.col("members.found")).otherwise(first).alias("folded"), F.lit(b"").alias("siblings"),
                          F.when(F.col("width") == 1, F.col("digest")).alias("subroot"), "node")
 
     stored = spark.read.parquet(f"{folder}/nodes")
@@ -150,10 +151,10 @@ def verify(spark: SparkSession, folder: str) -> DataFrame:
     limit = spark.conf.get(ROW_LIMIT, None)
     spark.conf.set(ROW_LIMIT, -1)
     try:
-        climbed = settled(spark.sql(CLIMB, runs=runs, nodes=nodes, root=spark.read.parquet(f"{folder}/root")))
+        climbed = spark.sql(CLIMB, runs=runs, nodes=nodes, root=spark.read.parquet(f"{folder}/root"))
+        each = climbed.join(leaves.select("tree", "place", "members"), ["tree", "place"]).select("*", F.posexplode("members").alias("at", "leaf"))
+        before, after = _beside(F.col("members.digest"), F.col("at"))
+        return settled(each.select("leaf.id", "leaf.digest", "leaf.found", "subroot", "root", combined(before, after, F.col("siblings")).alias("proof"),
+                                   F.col("folded")[F.col("at")].alias("folded")))
     finally:
         spark.conf.unset(ROW_LIMIT) if limit is None else spark.conf.set(ROW_LIMIT, limit)
-    each = climbed.select("*", F.posexplode("members").alias("at", "leaf"))
-    before, after = _beside(F.col("members.digest"), F.col("at"))
-    return each.select("leaf.*", "subroot", "root", combined(before, after, F.col("siblings")).alias("proof"),
-                       F.col("folded")[F.col("at")].alias("folded")).drop("place")
