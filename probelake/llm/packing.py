@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probelake.llm.bpe import PATTERN, Vocabulary, vocabulary_path
+from probelake.llm.bpe import PATTERN, Encoder, Vocabulary, vocabulary_path
 from probelake.llm.text import map_rows
 
 # Longest sequence, a power of two.
@@ -34,6 +34,23 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.special)
 
 
+@lru_cache(maxsize=1)
+def patient_tokenizer(path: str) -> Encoder:
+    return Encoder(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """Token ids of a text.
+
+    The compiled tokenizer gives up on runs of about a million white-space characters;
+    such texts are encoded by the slower one, which gives the same ids.
+    """
+    try:
+        return tokenizer(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.frombuffer(patient_tokenizer(path).encode([text])[0], "<u4")
+
+
 def piece_lengths(tokens: int, longest: int = MAX_LENGTH) -> list[int]:
     """Lengths of a document's pieces, longest first; each is a power of two.
 
@@ -54,10 +71,10 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabu
     with equal ids are packed on their own.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encode = tokenizer(vocabulary_path(vocabulary)).encode_to_numpy
+        path = vocabulary_path(vocabulary)
         for batch in batches:
             for key, text in zip(batch.column(0), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", path), END).astype("<u4")
                 key, start = key.as_py(), 0
                 for length in piece_lengths(len(ids), max_length):
                     yield key, start, length, ids[start:start + length].tobytes(), len(ids)

@@ -28,6 +28,9 @@ from probelake.llm.text import SLICE_BYTES, map_rows
 # weights, so more rows would not change it.
 TRAINING_DOCUMENTS = 4000
 
+# Most lines of a document that the model is fitted on, which bounds what one text adds.
+TRAINING_LINES = 500
+
 # Bytes by kind, for the shares that describe a line.
 KINDS = {
     "upper": bytes(range(0x41, 0x5B)),
@@ -177,6 +180,7 @@ def curve(share: np.ndarray, labels: np.ndarray, penalty: float = 1e-4) -> tuple
 
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineField:
     """Fit the field on at most ``most`` labelled documents, chosen by a hash of their id.
+    Those of more than ``TRAINING_LINES`` lines are scored but not learned from.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad).  Rows with a null in
     either are left out; without any labelled text every document scores one half.
@@ -184,7 +188,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     chosen = (labels.where("doc_id is not null and quality is not null")
               .select(F.col("doc_id").alias("id"), F.col("quality").cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(most))
-    rows = (docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id")
+    lines = F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(1))
+    rows = (docs.where(lines <= TRAINING_LINES).select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id")
             .select("label", F.coalesce("text", F.lit("")).cast("binary").alias("text")))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

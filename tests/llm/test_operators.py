@@ -69,6 +69,13 @@ def test_packing_covers_every_token_once(docs):
         assert all(p.length & (p.length - 1) == 0 and p.length <= 64 for p in own)
 
 
+def test_very_long_white_space_is_packed(spark):
+    text = "a" + " " * 2_000_000 + "b\n"
+    found = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("start").collect()
+    ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in found]).tolist()
+    assert ids == [*Tokenizer.from_file(bpe.vocabulary_path()).encode(text, add_special_tokens=False).ids, packing.END]
+
+
 @pytest.mark.parametrize("window", [5, 12, 50])
 def test_covers_align_every_pair_of_offsets(window):
     period, members = substring_dedup.cover(window)
@@ -245,3 +252,13 @@ def test_pipeline_stages_keep_the_columns(spark):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns, name
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_a_very_long_labelled_text_is_scored_but_not_learned_from(spark):
+    rows = [(i, "\n".join(["some plain words in a line"] * 3 if i % 2 else ["$$$ 000 |||"] * 4)) for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(61)], "doc_id long, quality int")
+    without = quality.train(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    docs = spark.createDataFrame([*rows, (60, "some plain words in a line\n" * 30_000)], "doc_id long, text string")
+    field = quality.train(docs, labels)
+    assert (field.weights == without.weights).all() and field.stay == without.stay
+    assert {r.doc_id: r.score > 0.5 for r in quality.score(docs, field).collect()} == {i: i % 2 == 1 or i == 60 for i in range(61)}
