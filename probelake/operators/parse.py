@@ -68,7 +68,7 @@ def elements(lines: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
         "_text",
         F.when(is_array, J.array_elements(F.col("_text"))).alias("_entries"),
         F.when(~is_array, F.lit("line"))
-        .when(J.array_elements(F.col("_text")).isNotNull(), F.lit("array"))
+        .when(J.array_elements(F.col("_text")).isNotNull() & J.is_one_value(F.col("_text")), F.lit("array"))
         .otherwise(F.lit("bad_array"))
         .alias("origin"),
     )
@@ -172,17 +172,19 @@ def records(
     lines: DataFrame,
     tests: Iterable[str] = TESTS,
     encoding: str = DEFAULT_ENCODING,
+    more: Iterable[Column] = (),
 ) -> DataFrame:
     """Valid records of the given tests from ``lines`` (columns ``key``, ``line``, ...).
 
     Returns the input columns except ``line``, plus ``test`` (the test the
-    record belongs to), the eleven base fields and ``test_keys_json``.
+    record belongs to), the eleven base fields and ``test_keys_json``.  ``more``
+    are further columns, computed from ``element``, the record's JSON text.
     """
     tests = tuple(tests)
     parsed = parse_elements(elements(lines, encoding))
     carry = [c for c in lines.columns if c != "line"]
     kept = parsed.withColumn("test", record_test(tests)).where(F.col("test").isNotNull())
-    return kept.select(*carry, "test", *BASE_NAMES, keys_json(tests).alias("test_keys_json"))
+    return kept.select(*carry, "test", *BASE_NAMES, keys_json(tests).alias("test_keys_json"), *more)
 
 
 def typed_test_keys(test_name: str, column: str = "test_keys_json") -> Column:

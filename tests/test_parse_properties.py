@@ -57,7 +57,8 @@ def line(draw):
     if shape == 1:
         return json.dumps([draw(record()), draw(record())]).encode()
     if shape == 2:
-        return json.dumps(draw(record())).encode() + draw(st.sampled_from([b" x", b"{}", b",", b'{"id": "b"}']))
+        whole = draw(st.sampled_from([draw(record()), [draw(record())]]))
+        return json.dumps(whole).encode() + draw(st.sampled_from([b" x", b"{}", b",", b"]", b'{"id": "b"}']))
     if shape == 3:
         return json.dumps([json.dumps(draw(record())), draw(record())]).encode()
     if shape == 4:
