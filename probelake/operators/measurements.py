@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.config import DEFAULT_ENCODING, TESTS
@@ -40,18 +40,19 @@ def key_records(
     tests: Iterable[str] = TESTS,
     keys: DataFrame | None = None,
     encoding: str = DEFAULT_ENCODING,
+    more: Iterable[Column] = (),
 ) -> DataFrame:
     """Valid records of each selected stored file, each file read once.
 
     ``keys`` restricts the files (a ``key`` column); by default every key any
     batch lists for ``tests``.  Columns: ``key``, ``test``, base fields,
-    ``test_keys_json``.
+    ``test_keys_json``, and ``more`` as in ``records``.
     """
     tests = tuple(tests)
     if keys is None:
         keys = select_pairs(tables.manifest, tests).select("key").distinct()
     lines = lines_of_keys(tables.lines.select("key", "line"), keys)
-    return records(lines, tests, encoding)
+    return records(lines, tests, encoding, more)
 
 
 def batch_records(
@@ -91,14 +92,16 @@ def distinct_records(
     tables: InputTables,
     tests: Iterable[str] = TESTS,
     encoding: str = DEFAULT_ENCODING,
+    results: Iterable[Column] = (),
 ) -> DataFrame:
-    """The rows of ``distinct_measurements`` for jobs that do not read the test results.
+    """The rows of ``distinct_measurements`` for jobs that read few or no test results.
 
     ``test_keys_digest`` takes the place of ``test_keys_json``, so long results such
-    as logs are compared without being shuffled.
+    as logs are compared without being shuffled.  ``results`` are the columns to keep
+    of them, computed from ``test_keys_json``.
     """
     recs = key_records(tables, tests, None, encoding)
-    return recs.select(*BASE_NAMES, F.unhex(F.sha2("test_keys_json", 256)).alias("test_keys_digest")).distinct()
+    return recs.select(*BASE_NAMES, F.unhex(F.sha2("test_keys_json", 256)).alias("test_keys_digest"), *results).distinct()
 
 
 def measurements_of(tables: InputTables, test_name: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
