@@ -47,7 +47,7 @@ BY = ("test_name", "batch")
 TIME_PARTS = ("year", "month")
 
 
-def _tables_of(staged: DataFrame) -> dict[str, DataFrame]:
+def tables_of(staged: DataFrame) -> dict[str, DataFrame]:
     return {
         "test_table": fact_table(staged, BY),
         "start_time_table": start_time_table(staged, BY),
@@ -95,7 +95,7 @@ def configured_pairs(tables: InputTables, tests: Sequence[str], batches: Sequenc
     return batch_df.select(F.explode(F.array(*[F.lit(t) for t in tests])).alias("test_name"), "batch")
 
 
-def _write_log(lake: Lake, pairs: DataFrame, run_id: str, tables: Sequence[str] = TABLES, status: str = "ok") -> None:
+def log_pairs(lake: Lake, pairs: DataFrame, run_id: str, tables: Sequence[str] = TABLES, status: str = "ok") -> None:
     """Record that ``tables`` of every pair were written, after the writes finished.
 
     A load that stops before this leaves its pairs unrecorded, so a resumed
@@ -161,11 +161,14 @@ def replace_pairs(lake: Lake, staged: DataFrame, pairs: Iterable[tuple[str, str]
     are overwritten with an empty file first, so nothing stale survives.
     On an unchanged rerun there are no such folders.
     """
-    spark = staged.sparkSession
     pairs = sorted(set(pairs))
-    wanted = spark.createDataFrame(pairs, "test_name string, batch string")
-    rows = staged.join(wanted, list(BY), "left_semi")
-    new_tables = _tables_of(rows)
+    wanted = staged.sparkSession.createDataFrame(pairs, "test_name string, batch string")
+    replace_tables(lake, tables_of(staged.join(wanted, list(BY), "left_semi")), wanted)
+
+
+def replace_tables(lake: Lake, new_tables: dict[str, DataFrame], wanted: DataFrame) -> None:
+    """Make the lake's tables of the ``wanted`` pairs exactly ``new_tables``, as ``replace_pairs`` does."""
+    spark = lake.spark
     for table, df in new_tables.items():
         cols = list(_partitions(table))
         old = _lake_leaves(lake, table, wanted)
@@ -183,12 +186,12 @@ def replace_pairs(lake: Lake, staged: DataFrame, pairs: Iterable[tuple[str, str]
 def _replace_tests(lake: Lake, staged: DataFrame, tests: Sequence[str]) -> None:
     """Replace every batch of the given tests: one write per table (per test for a subset)."""
     if tuple(tests) == TESTS:
-        for table, df in _tables_of(staged).items():
+        for table, df in tables_of(staged).items():
             write_partitioned(df, lake.path(table), _partitions(table), mode="overwrite")
         return
     for test_name in tests:
         rows = staged.where(F.col("test_name") == test_name)
-        for table, df in _tables_of(rows).items():
+        for table, df in tables_of(rows).items():
             write_partitioned(df.drop("test_name"), f"{lake.path(table)}/test_name={test_name}",
                               _partitions(table)[1:], mode="overwrite")
 
@@ -216,7 +219,7 @@ def load_history(
         _replace_tests(lake, staged, tests)
     else:
         replace_pairs(lake, staged, [(r[0], r[1]) for r in pairs.collect()])
-    _write_log(lake, pairs, run_id)
+    log_pairs(lake, pairs, run_id)
     _write_summary(lake, tables, staged, pairs, run_id, tests, batches)
     lake.remove_staging(run_id)
     out = lake.read("test_table").join(pairs, list(BY), "left_semi")
@@ -250,7 +253,7 @@ def load_pairs(
     staged = stage(tables, lake, run_id, tests, batches, keys, encoding)
     staged = staged.join(wanted, list(BY), "left_semi")
     replace_pairs(lake, staged, pairs)
-    _write_log(lake, wanted, run_id)
+    log_pairs(lake, wanted, run_id)
     _write_summary(lake, tables, staged, wanted, run_id, tests, batches)
     lake.remove_staging(run_id)
     return lake.read("test_table").join(wanted, list(BY), "left_semi").select(*BY, *FACT_COLUMNS)
@@ -300,7 +303,7 @@ def resume_load(tables: InputTables, lake: Lake, load_log: DataFrame, tests: Seq
     todo_list = [(r["test_name"], r["batch"]) for r in todo.collect()]
     load_pairs(tables, lake, todo_list, encoding=encoding)
     skipped = configured.join(done, list(BY), "left_semi")
-    _write_log(lake, skipped, "resumed")
+    log_pairs(lake, skipped, "resumed")
     return tables.spark.createDataFrame(todo_list, "test_name string, batch string")
 
 

@@ -9,15 +9,16 @@ holds no rows reads as empty instead of failing.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from probelake.operators.sinks import write_partitioned
-from probelake.schemas import LOAD_LOG, START_TIME, lake_schema
+from probelake.schemas import LOAD_LOG, lake_schema
+from probelake.sources.paths import hadoop_path
 
 TABLES = ("test_table", "start_time_table", "report_table")
 
@@ -63,64 +64,86 @@ class Lake:
 
     def remove_staging(self, run_id: str) -> None:
         """Delete what the load ``run_id`` has staged, once its tables are written."""
-        store, folder = _hadoop(self.spark, self.staging_path(run_id))
+        store, folder = hadoop_path(self.spark, self.staging_path(run_id))
         store.delete(folder, True)
 
 
-def _hadoop(spark: SparkSession, path: str) -> tuple:
-    """The Hadoop file system of a path, and the path as its own type."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+def _exists(spark: SparkSession, pattern: str) -> bool:
+    store, path = hadoop_path(spark, pattern)
+    return bool(store.globStatus(path))
 
 
-def write_legacy_batches(lake: Lake, root: str, test_name: str) -> None:
+def make_folders(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Create folders that do not exist yet; read with a schema, an empty one is an empty table."""
+    for path in paths:
+        store, folder = hadoop_path(spark, path)
+        store.mkdirs(folder)
+
+
+def write_legacy_batches(lake: Lake, root: str, test_name: str, batches: Iterable[str] = ()) -> None:
     """Copy a test's three tables to one folder per batch: ``{root}/{t}/{table}/{batch}.parquet/``.
 
     Each table is written in one job, split by batch; the batches' folders are then
-    given their names.  The tables' folders must not exist yet.
+    given their names.  The tables' folders must not exist yet.  Those of ``batches``
+    that have no rows get empty folders.
     """
     for table in TABLES:
         path = f"{root.rstrip('/')}/{test_name}/{table}"
         parts = ["batch", "year", "month"] if table == "start_time_table" else ["batch"]
         write_partitioned(lake.read(table, test_name).drop("test_name"), path, parts, mode="errorifexists")
-        store, folder = _hadoop(lake.spark, path)
+        store, folder = hadoop_path(lake.spark, path)
         for entry in store.listStatus(folder):
             name = entry.getPath().getName()
             if name.startswith("batch="):
-                store.rename(entry.getPath(), _hadoop(lake.spark, f"{path}/{name.removeprefix('batch=')}.parquet")[1])
+                store.rename(entry.getPath(), hadoop_path(lake.spark, f"{path}/{name.removeprefix('batch=')}.parquet")[1])
+        make_folders(lake.spark, [f"{path}/{batch}.parquet" for batch in batches])
 
 
-def read_legacy_batches(
-    spark: SparkSession, root: str, test_name: str, batches: list[str] | None = None, table: str = "start_time_table"
-) -> DataFrame:
-    """A table stored one folder per batch: ``{root}/{t}/{table}/{batch}.parquet/``.
-
-    Each batch folder of the time dimension holds ``year=Y/month=M/`` sub-folders,
-    which Spark's partition discovery cannot read in one scan across batches.
-    Instead one glob scan reads every batch's leaf folders, and ``batch``, ``year``
-    and ``month`` are recovered from each file's path (NULL for the default
-    partition).  The result is the distinct union over the listed batches; a
-    batch without rows contributes nothing.
+def legacy_pairs(spark: SparkSession, root: str, tests: Iterable[str]) -> list[tuple[str, str]]:
+    """Every (test, batch) that has a folder in the per-batch layout, with rows or without."""
+    pairs = set()
+    for test_name in tests:
+        for table in TABLES:
+            store, pattern = hadoop_path(spark, f"{root.rstrip('/')}/{test_name}/{table}/*.parquet")
+            pairs |= {(test_name, entry.getPath().getName().removesuffix(".parquet")) for entry in store.globStatus(pattern) or []}
+    return sorted(pairs)
+
+
+def scan_legacy(spark: SparkSession, root: str, table: str, tests: Sequence[str]) -> DataFrame:
+    """All rows of a table in the per-batch layout, with the lake's columns.
+
+    Each batch folder of the time dimension holds ``year=Y/month=M/`` sub-folders, which
+    Spark's partition discovery cannot read in one scan across batches.  Instead one glob
+    scan reads every batch's leaf folders, and ``test_name``, ``batch``, ``year`` and
+    ``month`` are recovered from each file's path (NULL for the default partition).
     """
-    base = f"{root.rstrip('/')}/{test_name}/{table}"
-    timed = table == "start_time_table"
-    columns = [f for f in lake_schema(table).fields if f.name not in ("test_name", "batch")]
-    file_schema = StructType([f for f in columns if not (timed and f.name in ("year", "month"))])
-    try:
-        df = spark.read.schema(file_schema).parquet(f"{base}/*.parquet" + ("/year=*/month=*" if timed else ""))
-    except AnalysisException:
-        return spark.createDataFrame([], START_TIME if timed else file_schema)
-    path = F.col("_metadata.file_path")
-
-    def part(name: str) -> F.Column:
+    timed, schema = table == "start_time_table", lake_schema(table)
+    in_path = ("test_name", "batch", "year", "month") if timed else ("test_name", "batch")
+    body = StructType([f for f in schema.fields if f.name not in in_path])
+    leaves = f"/{table}/*.parquet" + ("/year=*/month=*" if timed else "")
+    found = [path for path in (f"{root.rstrip('/')}/{t}{leaves}" for t in tests) if _exists(spark, path)]
+    if not found:
+        return spark.createDataFrame([], schema)
+    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+    def part(name: str) -> Column:
         value = F.regexp_extract(path, rf"/{name}=([^/]*)/", 1)
         return F.when(value != "__HIVE_DEFAULT_PARTITION__", value).cast("int")
 
-    df = df.select(
-        *file_schema.fieldNames(),
-        *([part("month").alias("month"), part("year").alias("year")] if timed else []),
-        F.regexp_extract(path, r"/([^/]*)\.parquet/(year=[^/]*/month=[^/]*/)?[^/]*$", 1).alias("_batch"),
-    )
+    names = {"test_name": F.regexp_extract(path, rf"/([^/]*)/{table}/[^/]*\.parquet/", 1),
+             "batch": F.regexp_extract(path, rf"/{table}/([^/]*)\.parquet/", 1), "year": part("year"), "month": part("month")}
+    rows = spark.read.schema(body).parquet(*found)
+    return rows.select(*(names[c].alias(c) if c in in_path else F.col(c) for c in schema.fieldNames()))
+
+
+def read_legacy_batches(
+    spark: SparkSession, root: str, test_name: str, batches: list[str] | None = None, table: str = "start_time_table"
+) -> DataFrame:
+    """Distinct rows of a test's table in the per-batch layout, over all or the listed batches.
+
+    A batch without rows contributes nothing.
+    """
+    rows = scan_legacy(spark, root, table, [test_name])
     if batches is not None:
-        df = df.where(F.col("_batch").isin(list(batches)))
-    return df.select(*(START_TIME if timed else file_schema).fieldNames()).distinct()
+        rows = rows.where(F.col("batch").isin(list(batches)))
+    return rows.drop("test_name", "batch").distinct()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from probelake.config import TESTS
 from probelake.operators.joins import fits_broadcast, join_checked
+from probelake.sources.paths import hadoop_path
 
 
 def select_pairs(manifest: DataFrame, tests: Iterable[str] = TESTS) -> DataFrame:
@@ -64,13 +65,41 @@ def read_manifest_files(spark: SparkSession, paths: list[str], pattern: str = r"
     The batch label is taken from the file name with ``pattern`` (by default
     the ``YYYY-MM`` in names such as ``keys_2020-01.dat``).
     """
-    df = spark.read.text(paths)
+    df = spark.read.option("lineSep", "\n").text(paths)
     return df.select(
         F.regexp_extract(F.col("_metadata.file_name"), pattern, 1).alias("batch"),
         F.col("value").alias("key"),
     ).where(F.length("key") > 0)
 
 
+def repaired_manifest(manifest: DataFrame, objects: DataFrame) -> DataFrame:
+    """``batch, key`` with every stored object once, whatever its test.
+
+    A key keeps the first batch (in text order) that lists it; an unlisted one belongs
+    to the month of its upload.  Listed keys without an object are left out.
+    """
+    listed = manifest.groupBy("key").agg(F.min("batch").alias("batch"))
+    stored = objects.groupBy("key").agg(F.min("uploaded_at").alias("uploaded_at"))
+    month = F.date_format("uploaded_at", "yyyy-MM")
+    return stored.join(listed, "key", "left").select(F.coalesce("batch", month).alias("batch"), "key")
+
+
+def write_key_lists(manifest: DataFrame, folder: str) -> None:
+    """Write one text file per batch, ``{folder}/{batch}.txt``, with one key per line.
+
+    This is the form that ``read_manifest_files`` reads.  ``folder`` must not exist yet.
+    Each list is written by one task, as a batch has exactly one list.
+    """
+    spark = manifest.sparkSession
+    parts = f"{folder.rstrip('/')}/_parts"
+    manifest.select("batch", "key").repartition("batch").write.partitionBy("batch").text(parts)
+    store, made = hadoop_path(spark, parts)
+    for entry in store.globStatus(hadoop_path(spark, f"{parts}/batch=*/part-*")[1]) or []:
+        batch = entry.getPath().getParent().getName().removeprefix("batch=")
+        store.rename(entry.getPath(), hadoop_path(spark, f"{folder.rstrip('/')}/{batch}.txt")[1])
+    store.delete(made, True)
+
+
 def read_stored_files(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """Lines of the report files below ``root`` as ``key, line`` (bytes).
 

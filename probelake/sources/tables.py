@@ -15,6 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from probelake.sources.manifest import read_manifest_files
+
 
 @dataclass(frozen=True)
 class InputTables:
@@ -22,6 +24,8 @@ class InputTables:
 
     spark: SparkSession
     folder: str
+    # Folder of key lists, one text file per batch, that takes the place of ``key_manifest``.
+    key_lists: str | None = None
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
@@ -32,7 +36,7 @@ class InputTables:
 
     @property
     def manifest(self) -> DataFrame:
-        return self.read("key_manifest")
+        return self.read("key_manifest") if self.key_lists is None else read_manifest_files(self.spark, [self.key_lists])
 
     @property
     def objects(self) -> DataFrame:
