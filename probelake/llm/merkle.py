@@ -111,23 +111,36 @@ def build(rows: DataFrame, folder: str) -> None:
     _runs(_placed(rows.select(tree, "id", "digest", "found")), 0).write.parquet(f"{folder}/leaves")
     subroots = _grow(spark.read.parquet(f"{folder}/leaves"), f"{folder}/nodes/tier=0")
     above = _placed(subroots.select(F.lit(TOP).alias("tree"), F.col("tree").alias("id"), "digest", "node")).drop("id")
-    _grow(above, f"{folder}/nodes/tier=1").select("node", "digest").write.parquet(f"{folder}/root")
+    _grow(above, f"{folder}/nodes/tier=1").select("digest").write.parquet(f"{folder}/root")
 
 
+# Digests have 32 bytes, so those before and after a place are parts of the run's.
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT tree, place, folded, siblings, subroot, node FROM {runs}
+  SELECT tree, place, folded, siblings, subroot, up, at FROM {runs}
   UNION ALL
   SELECT c.tree, c.place,
-         transform(c.folded, f -> unhex(sha2(lower(hex(concat(n.before, f, n.after))), 256))),
-         concat(c.siblings, n.before, n.after), coalesce(c.subroot, n.subroot), n.parent
-  FROM climb c JOIN {nodes} n ON c.node = n.node
+         transform(c.folded, f -> unhex(sha2(lower(hex(concat(left(r.digests, 32 * c.at), f, substring(r.digests, 32 * c.at + 33)))), 256))),
+         concat(c.siblings, left(r.digests, 32 * c.at), substring(r.digests, 32 * c.at + 33)),
+         coalesce(c.subroot, if(r.node.tree = {top}, substring(r.digests, 32 * c.at + 1, 32), NULL)), r.up, r.at
+  FROM climb c JOIN {above} r ON c.up = r.node
 )
-SELECT tree, place, folded, siblings, coalesce(subroot, r.digest) AS subroot, r.digest AS root
-FROM climb c JOIN {root} r ON c.node = r.node
+SELECT tree, place, folded, siblings, subroot FROM climb WHERE up IS NULL
 """
 
 
+def _linked(runs: DataFrame, tops: DataFrame) -> DataFrame:
+    """Runs with the place ``at`` that their parent has in its own run, and that run's name, ``up``.
+
+    A tree's last node goes on in the run of ``tops`` that holds it; the root has none.
+    """
+    last, level = F.col("width") == 1, F.when(F.col("width") <= FAN_OUT, -1).otherwise(F.col("node.level") + 1)
+    up = F.struct("tree", level.alias("level"), F.expr(f"place div {FAN_OUT}").alias("place"))
+    return runs.join(tops, "node", "left").select(
+        "tree", "place", "node", "members", "width", F.when(last, F.col("top")).otherwise(up).alias("up"),
+        F.when(last, F.col("top_at")).otherwise(F.col("place") % FAN_OUT).cast("int").alias("at"))
+
+
 def verify(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the digest found in each row's place with the row's siblings up to the root.
 
@@ -135,26 +148,26 @@ def verify(spark: SparkSession, folder: str) -> DataFrame:
     ``proof`` (the digest of all siblings from the leaf upwards) and ``folded``, which
     equals ``root`` if and only if ``found`` equals ``digest``.
     """
-    leaves = spark.read.parquet(f"{folder}/leaves")
+    leaves, nodes = spark.read.parquet(f"{folder}/leaves"), spark.read.parquet(f"{folder}/nodes")
+    tops = nodes.where("tier = 1 and level = 1").select(F.col("node").alias("top"), F.explode("members").alias("member"))
+    tops = tops.select("member.node", "top", (F.col("member.place") % FAN_OUT).alias("top_at"))
+    above = _linked(nodes, tops).select("node", _joined(F.col("members.digest")).alias("digests"), "up", "at")
+
     members, digests = F.col("members"), F.col("members.digest")
     alone = (F.size(members) == 1) & (F.col("width") == 1)
     first = F.transform(members, lambda leaf, at: combined(_beside(digests, at)[0], leaf["found"], _beside(digests, at)[1]))
-    runs = leaves.select("tree", "place", F.when(alone, F.col("members.found")).otherwise(first).alias("folded"), F.lit(b"").alias("siblings"),
-                         F.when(F.col("width") == 1, F.col("digest")).alias("subroot"), "node")
-
-    stored = spark.read.parquet(f"{folder}/nodes")
-    nodes = stored.select(F.col("node").alias("parent"), F.col("members.digest").alias("digests"), F.posexplode("members").alias("at", "member"))
-    before, after = _beside(F.col("digests"), F.col("at"))
-    nodes = nodes.select("member.node", "parent", before.alias("before"), after.alias("after"),
-                         F.when(F.col("member.node.level") == -1, F.col("member.digest")).alias("subroot"))
+    runs = _linked(leaves, tops).select("tree", "place", F.when(alone, F.col("members.found")).otherwise(first).alias("folded"),
+                                        F.lit(b"").alias("siblings"), F.lit(None).cast("binary").alias("subroot"), "up", "at")
 
+    root = spark.read.parquet(f"{folder}/root").first()
+    root = F.lit(root["digest"] if root else None).cast("binary")
     limit = spark.conf.get(ROW_LIMIT, None)
     spark.conf.set(ROW_LIMIT, -1)
     try:
-        climbed = spark.sql(CLIMB, runs=runs, nodes=nodes, root=spark.read.parquet(f"{folder}/root"))
+        climbed = spark.sql(CLIMB, runs=runs, above=above, top=TOP)
         each = climbed.join(leaves.select("tree", "place", "members"), ["tree", "place"]).select("*", F.posexplode("members").alias("at", "leaf"))
         before, after = _beside(F.col("members.digest"), F.col("at"))
-        return settled(each.select("leaf.id", "leaf.digest", "leaf.found", "subroot", "root", combined(before, after, F.col("siblings")).alias("proof"),
-                                   F.col("folded")[F.col("at")].alias("folded")))
+        return settled(each.select("leaf.id", "leaf.digest", "leaf.found", F.coalesce("subroot", root).alias("subroot"), root.alias("root"),
+                                   combined(before, after, F.col("siblings")).alias("proof"), F.col("folded")[F.col("at")].alias("folded")))
     finally:
         spark.conf.unset(ROW_LIMIT) if limit is None else spark.conf.set(ROW_LIMIT, limit)
