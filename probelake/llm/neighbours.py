@@ -35,6 +35,10 @@ BLOCK = 5_000
 # A vector joins up to REPLICAS lists whose squared distance is within this ratio of the least.
 REPLICAS, BOUNDARY = 4, 1.15
 
+# Nearest lists that a query reads first.  The others then give only what is better than
+# the best found there.
+FIRST_LISTS = 8
+
 # Queries that are compared with every vector, and the share of their true neighbours
 # that the lists read must hold.
 TRIALS, RECALL = 256, 0.97
@@ -164,7 +168,7 @@ def _placed(graph: CentroidGraph, longest: float, most: int, ratio: float, query
                 else:
                     lists, dist = graph.search(lifted(vectors, longest), most)
                 row, col = np.nonzero(dist <= ratio * dist[:, :1] + 1e-12)
-                yield pd.DataFrame({"list": lists[row, col], "point": part["point"].to_numpy()[row], "vector": part["vector"].to_numpy()[row]})
+                yield pd.DataFrame({"list": lists[row, col], "order": col, "point": part["point"].to_numpy()[row], "vector": part["vector"].to_numpy()[row]})
 
     return rows
 
@@ -172,6 +176,7 @@ def _placed(graph: CentroidGraph, longest: float, most: int, ratio: float, query
 def _best(k: int):
     """Task that scores a block of queries against a block of a list.
 
+    A query with a ``floor`` gets no vector that scores less.
     Products are added coordinate by coordinate in double precision, so equal vectors
     have equal scores wherever they stand.
     """
@@ -187,6 +192,8 @@ def _best(k: int):
                 for i, column in enumerate(columns):
                     scores += wanted[:, i:i + 1] * column
                 least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -np.inf)
+                if "floor" in part:
+                    least = np.maximum(least, part["floor"].to_numpy())
                 for query, row, floor in zip(part["point"], scores, least):
                     at = np.flatnonzero(row >= floor)
                     at = at[np.lexsort((ids[at], -row[at]))][:k]
@@ -247,30 +254,40 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     tried = _tried(points, searched, k)
     most, ratio = reach(graph, longest, *tried) if len(tried[0]) else (1, 1.0)
 
-    placed = "list long, point long, vector array<double>"
-    lists = points.mapInPandas(_placed(graph, longest, REPLICAS, BOUNDARY, False), placed)
-    looks = searched.select("point", "vector").mapInPandas(_placed(graph, longest, most, ratio, True), placed)
-    lists, looks = settled(lists), settled(looks)
+    placed = "list long, order int, point long, vector array<double>"
+    lists = settled(points.mapInPandas(_placed(graph, longest, REPLICAS, BOUNDARY, False), placed).drop("order"))
+    looks = settled(searched.select("point", "vector").mapInPandas(_placed(graph, longest, most, ratio, True), placed))
 
     # Both sides of a list are cut into blocks, and every block meets every other.
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
 
-    counts = settled(blocks(lists, "of_list").join(blocks(looks, "of_looks"), "list"))
+    def read(looks: DataFrame) -> DataFrame:
+        counts = settled(blocks(lists, "of_list").join(blocks(looks, "of_looks"), "list"))
 
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (rows.join(counts, "list").withColumn(own, F.pmod(F.xxhash64("point"), F.col(own)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).select("list", "of_list", "of_looks", "point", "vector"))
+        def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+            return (rows.join(counts, "list").withColumn(own, F.pmod(F.xxhash64("point"), F.col(own)).cast("int"))
+                    .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))))
 
-    keys = ["list", "of_list", "of_looks"]
-    found = (spread(looks, "of_looks", "of_list").groupBy(*keys).cogroup(spread(lists, "of_list", "of_looks").groupBy(*keys))
-             .applyInPandas(_best(k + 1), "query long, point long, score double"))
+        keys = ["list", "of_list", "of_looks"]
+        return (spread(looks, "of_looks", "of_list").groupBy(*keys).cogroup(spread(lists, "of_list", "of_looks").groupBy(*keys))
+                .applyInPandas(_best(k + 1), "query long, point long, score double"))
 
     def first(rows: DataFrame, most: int) -> DataFrame:
         order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
         return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
 
-    best = first(found.distinct().join(members.select("point", "id"), "point").select("query", "id", "score"), k + 1)
+    def best_points(found: DataFrame) -> DataFrame:
+        # A point found in several lists has the same score and so the same place in each.
+        place = F.dense_rank().over(Window.partitionBy("query").orderBy(F.desc("score"), "point"))
+        return found.withColumn("place", place).where(F.col("place") <= k + 1).dropDuplicates(["query", "point"])
+
+    near = settled(best_points(read(looks.where(F.col("order") < FIRST_LISTS).drop("order"))))
+    floors = near.where(F.col("place") == k + 1).select(F.col("query").alias("point"), F.col("score").alias("floor"))
+    far = looks.where(F.col("order") >= FIRST_LISTS).drop("order").join(floors, "point", "left").fillna(float("-inf"), "floor")
+    points = best_points(near.drop("place").union(read(far)))
+    # No id of a later point can be among the best, as a point is named by its smallest id.
+    best = first(points.join(members.select("point", "id"), "point").select("query", "id", "score"), k + 1)
     askers = asked.join(searched.withColumnRenamed("point", "query"), "vector").select("query", F.col("id").alias("query_id"))
     each = best.select("query", "id", "score").join(askers, "query").where("id != query_id")
     each = first(each.select(F.col("query_id").alias("query"), "id", "score"), k)
