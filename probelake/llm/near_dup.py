@@ -10,10 +10,10 @@ short without losing a candidate:
 * a value that no other node has cannot collide, and a node with fewer shared values
   than the threshold is out.  Of the others only a *prefix* is posted: ordered from
   rare to common, two signatures that collide ``MATCHES`` times must meet in it;
-* in every list each node meets the list's first node only.  Where that does not
-  already join them, the nodes that met the same first node are compared among
-  themselves, skipping those that are joined or whose overlaps with it or small bitmaps
-  rule a link out.
+* in every list each node meets the list's first node only.  Where some node is unlike it,
+  the others choose a new first node among them, and so on until none is left unmet.
+  Nodes that are like the same first node, but are not joined by it, are compared among
+  themselves, skipping those whose overlaps with it or small bitmaps rule a link out.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -43,6 +43,9 @@ SIMILARITY = 80
 # Most rows of two numbers that are broadcast to save a shuffle of texts or shingle sets.
 BROADCAST_ROWS = 1_000_000
 
+# Nodes of a long list that are compared in one task with as many others of it.
+BLOCK = 1000
+
 # 64-bit words of the bitmap that rules out most unlike sets before they are compared.
 BITMAP_WORDS = 16
 
@@ -114,9 +117,54 @@ def similar(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= SIMILARITY * (a + b - shared)
 
 
+def first_nodes(nodes: np.ndarray, values: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Pairs of a first node and one like it, so that any two nodes that collide often
+    enough are such a pair or are both like the same first node.
+
+    ``values`` holds the shared values of each node's signature.  What is like the first
+    node leaves the list with it, unless it may also be like a node that stays.
+    """
+    flat, starts = np.concatenate(values), np.cumsum([0, *map(len, values[:-1])])
+    left = np.argsort(nodes)
+    while len(left) > 1:
+        first, left = left[0], left[1:]
+        hits = np.add.reduceat(np.isin(flat, values[first]), starts, dtype=np.int64)[left]
+        like = hits >= MATCHES
+        for node in nodes[left[like]]:
+            yield int(nodes[first]), int(node)
+        if like.all():
+            return
+        # Signatures that differ in few places differ from any third in about as many.
+        left = left[~like | (hits <= hits[~like].max() + COORDINATES - MATCHES)]
+
+
+def _first_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for nodes, values in zip(batch.column("nodes"), batch.column("values")):
+            yield from first_nodes(nodes.values.to_numpy(), [v.values.to_numpy() for v in values])
+
+
+def _still_unmet(lists: DataFrame, shared: DataFrame) -> DataFrame:
+    """Further pairs of first nodes and nodes like them in ``lists`` (``value``, ``node``).
+
+    Long lists are cut into blocks, each of which meets every other; lists with the same
+    nodes are searched once.
+    """
+    blocks = lists.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    cut = lists.join(blocks, "value").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    together = cut.groupBy("value", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+    together = together.agg(F.sort_array(F.collect_list("node")).alias("nodes")).where("size(nodes) > 1").select("nodes").distinct()
+    members = together.select(F.xxhash64("nodes").alias("together"), F.explode("nodes").alias("node")).join(shared, "node")
+    members = members.groupBy("together").agg(F.collect_list(F.struct("node", "values")).alias("all"))
+    return map_rows(members.select(F.col("all.node").alias("nodes"), F.col("all.values").alias("values")), _first_nodes, "first long, node long")
+
+
 def candidates(nodes: DataFrame) -> DataFrame:
-    """Each node with the first node of the lists that it is posted in (``first``, ``node``)
-    if the two collide often enough."""
+    """Pairs ``first``, ``node`` that collide often enough.
+
+    Any two nodes that do are such a pair or have a ``first`` in common.
+    """
     posts = nodes.select("node", F.explode("signature").alias("value"))
     # Counting nodes, not rows, needs the same columns as the join, which then reuses the shuffle.
     common = posts.groupBy("value").agg(F.count("node").alias("nodes")).where("nodes > 1")
@@ -128,11 +176,13 @@ def candidates(nodes: DataFrame) -> DataFrame:
     shared = shared.withColumnRenamed("value", "values")
     prefix = F.slice("values", F.lit(1), F.size("values") - MATCHES + 1)
     lists = shared.select("node", F.explode(prefix).alias("value"))
-    first = lists.groupBy("value").agg(F.min("node").alias("first"))
-    meet = lists.join(first, "value").where("first != node").select("first", "node").distinct()
+    lists = settled(lists.join(lists.groupBy("value").agg(F.min("node").alias("first")), "value").where("first != node"))
     ahead = shared.select(F.col("node").alias("first"), F.col("values").alias("ahead"))
-    meet = meet.join(shared, "node").join(ahead, "first").where(F.size(F.array_intersect("ahead", "values")) >= MATCHES)
-    return meet.select("first", "node")
+    meet = lists.select("first", "node").distinct().join(shared, "node").join(ahead, "first")
+    meet = settled(meet.select("first", "node", (F.size(F.array_intersect("ahead", "values")) >= MATCHES).alias("like")))
+    mixed = lists.join(meet.where("not like"), ["first", "node"], "left_semi").select("value").distinct()
+    rest = lists.join(mixed, "value", "left_semi").select("value", "node")
+    return meet.where("like").select("first", "node").union(_still_unmet(rest, shared)).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5) -> DataFrame:

@@ -113,6 +113,27 @@ def test_near_duplicate_groups(docs):
         {k: (len(sets[k]), group[k], group[k] == k) for k in sets}
 
 
+def test_documents_of_shared_blocks_lose_no_link(spark, monkeypatch):
+    # Pairs share nine of ten blocks, and every block is in many documents.
+    pick = random.Random(11)
+    blocks = [" ".join(f"{pick.randrange(10**6)}" for _ in range(30)) for _ in range(60)]
+    texts = []
+    for _ in range(250):
+        chosen = pick.sample(blocks, 11)
+        texts += [" ".join(chosen[:10]), " ".join([*chosen[:9], chosen[10]])]
+    sets = [set(near_dup.shingles(near_dup.WordHashes(), t.encode(), 5).tolist()) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for size in (near_dup.BLOCK, 20):
+        monkeypatch.setattr(near_dup, "BLOCK", size)
+        found = {r.row.doc_id: r.component_id for r in near_dup.group_near_duplicates(docs).collect()}
+        assert found == dict(enumerate(group)) and len(set(group)) < 260
+
+
 def test_bitmaps_never_differ_more_than_their_sets():
     rng = np.random.default_rng(3)
     for common, own in ((0, 1), (50, 5), (300, 80), (5000, 900)):
