@@ -41,6 +41,11 @@ LEAST_REFERRED = 100
 RECORD = "record_id string, record_type string, url string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
 
+def opened(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system of a path; it knows S3 by one of the names that Spark uses."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def record(record_id: str, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """A response record, or a revisit record that keeps the HTTP headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -63,7 +68,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     to the partition's name, so a repeated task replaces its file as a whole.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = opened(folder)
         store.create_dir(base, recursive=True)
         name = f"{base}/part-{TaskContext.get().partitionId():06d}.warc.gz"
         trial = f"{base}/_{uuid.uuid4().hex}"
@@ -85,7 +90,7 @@ class Archive:
     """An open archive, read forward through a window of bytes."""
 
     def __init__(self, path: str):
-        store, name = fs.FileSystem.from_uri(path)
+        store, name = opened(path)
         self.file = store.open_input_file(name)
         self.size = self.file.size()
         self.start, self.data = 0, b""

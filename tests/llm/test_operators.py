@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -283,3 +284,11 @@ def test_a_very_long_labelled_text_is_scored_but_not_learned_from(spark):
     field = quality.train(docs, labels)
     assert (field.weights == without.weights).all() and field.stay == without.stay
     assert {r.doc_id: r.score > 0.5 for r in quality.score(docs, field).collect()} == {i: i % 2 == 1 or i == 60 for i in range(61)}
+
+
+def test_archives_on_s3_open_by_each_of_its_names(monkeypatch):
+    opened = []
+    monkeypatch.setattr(warc, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=opened.append)))
+    for path in ("s3a://bucket/a", "s3n://bucket/a", "s3://bucket/a", "file:///s3a://x"):
+        warc.opened(path)
+    assert opened == ["s3://bucket/a"] * 3 + ["file:///s3a://x"]
