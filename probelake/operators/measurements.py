@@ -27,11 +27,17 @@ from probelake.sources.manifest import lines_of_keys, select_pairs
 from probelake.sources.tables import InputTables
 
 
-def selection(tables: InputTables, tests: Iterable[str] = TESTS, batches: Iterable[str] | None = None) -> DataFrame:
-    """Selected manifest rows ``batch, key, test`` (repeats kept)."""
+def selection(tables: InputTables, tests: Iterable[str] = TESTS, batches: Iterable[str] | None = None,
+              wanted: DataFrame | None = None) -> DataFrame:
+    """Selected manifest rows ``batch, key, test`` (repeats kept).
+
+    ``wanted`` (``test_name``, ``batch``) leaves only the rows of those pairs.
+    """
     pairs = select_pairs(tables.manifest, tests)
     if batches is not None:
         pairs = pairs.where(F.col("batch").isin(list(batches)))
+    if wanted is not None:
+        pairs = pairs.join(wanted.withColumnRenamed("test_name", "test"), ["test", "batch"], "left_semi")
     return pairs
 
 
@@ -60,14 +66,16 @@ def batch_records(
     tests: Iterable[str] = TESTS,
     batches: Iterable[str] | None = None,
     encoding: str = DEFAULT_ENCODING,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Records as a batch load reads them, tagged with ``batch``.
 
+    Only the files of the selected pairs are read; see ``selection`` for ``wanted``.
     Columns: ``batch``, ``key``, base fields (``test_name`` is the test the
     record was loaded for) and ``test_keys_json``.
     """
     tests = tuple(tests)
-    pairs = selection(tables, tests, batches)
+    pairs = selection(tables, tests, batches, wanted)
     keys = pairs.select("key").distinct()
     recs = key_records(tables, tests, keys, encoding)
     joined = join_checked(recs, pairs, ["key", "test"])

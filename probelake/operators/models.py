@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from probelake.config import work_root
 from probelake.functions.timeparts import month_start
+from probelake.operators.incidents import TARGETS
 
 def _mst() -> Column:
     return F.col("measurement_start_time")
@@ -84,14 +85,16 @@ def country_profiles(http: DataFrame, tor: DataFrame, vanilla: DataFrame, psipho
         )
         return sums.select("probe_cc", F.when(F.col("_known") > 0, F.col("_bad") / F.col("_known")).alias(name))
 
+    def targets(count) -> Column:
+        """Sum over the kinds of targets of which both the total and the reached number are known."""
+        pairs = [(F.col(f"{kind}_total"), F.col(f"{kind}_accessible")) for kind in TARGETS]
+        return sum((F.when(total.isNotNull() & accessible.isNotNull(), count(total, accessible)).otherwise(0) for total, accessible in pairs), F.lit(0))
+
     one = F.lit(1)
     parts = [
         rate(http, F.when(~F.col("body_length_match"), one).otherwise(0),
              F.when(F.col("body_length_match").isNotNull(), one).otherwise(0), "http_mismatch"),
-        rate(tor, F.coalesce(F.col("or_port_total") - F.col("or_port_accessible"), F.lit(0))
-             + F.coalesce(F.col("obfs4_total") - F.col("obfs4_accessible"), F.lit(0)),
-             F.coalesce(F.col("or_port_total"), F.lit(0)) + F.coalesce(F.col("obfs4_total"), F.lit(0)),
-             "tor_unreachable"),
+        rate(tor, targets(lambda total, accessible: total - accessible), targets(lambda total, accessible: total), "tor_unreachable"),
         rate(vanilla, F.when(~F.col("success"), one).otherwise(0),
              F.when(F.col("success").isNotNull(), one).otherwise(0), "vanilla_tor_failure"),
         rate(psiphon, F.when(F.col("failure").isNotNull(), one).otherwise(0), one, "psiphon_failure"),

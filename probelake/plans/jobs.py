@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from probelake.config import TESTS, new_run_folder, prepare_session, work_root
 from probelake.operators import analytics as A
@@ -20,19 +21,18 @@ from probelake.operators import models as Mo
 from probelake.operators import quality as Q
 from probelake.operators.measurements import (
     batch_records,
-    distinct_measurements,
     distinct_records,
     facts,
     key_records,
     measurements_of,
     selection,
 )
-from probelake.operators.parse import typed_test_keys
+from probelake.operators.parse import union_test_keys
 from probelake.operators.sinks import write_single_csv
 from probelake.operators.star import fact_table, report_table, start_time_table
 from probelake.plans import load as L
 from probelake.plans import report as R
-from probelake.schemas import BASE_NAMES, FACT_COLUMNS, START_TIME
+from probelake.schemas import BASE_NAMES, FACT_COLUMNS, START_TIME, TEST_KEYS
 from probelake.sources.lake import Lake, read_legacy_batches, write_legacy_batches
 from probelake.sources.manifest import lines_of_keys, require_objects
 from probelake.sources.tables import InputTables
@@ -234,9 +234,14 @@ def run_vanilla_tor_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def _without_logs(fields: list[T.StructField]) -> T.StructType:
+    """Test results that analyses read; logs are long and only compared, by digest."""
+    return T.StructType([field for field in fields if field.name != "tor_log"])
+
+
 def _keys_of(tables: InputTables, test_name: str) -> DataFrame:
-    df = measurements_of(tables, test_name)
-    return df.select(*BASE_NAMES, "test_keys.*")
+    keys = F.from_json("test_keys_json", _without_logs(TEST_KEYS[test_name].fields)).alias("test_keys")
+    return distinct_records(tables, [test_name], results=[keys]).select(*BASE_NAMES, "test_keys.*")
 
 
 def _all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,11 +398,11 @@ def run_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_country_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """k-means clusters of countries by their interference profile."""
     tables = _setup(spark, tables_dir)
-    dm = distinct_measurements(tables).checkpoint(eager=True)
+    keys = F.from_json("test_keys_json", _without_logs(union_test_keys().fields)).alias("test_keys")
+    dm = distinct_records(tables, results=[keys]).checkpoint(eager=True)
 
     def of(test_name: str) -> DataFrame:
-        rows = dm.where(F.col("test_name") == test_name)
-        return rows.select(*BASE_NAMES, typed_test_keys(test_name).alias("test_keys")).select(*BASE_NAMES, "test_keys.*")
+        return dm.where(F.col("test_name") == test_name).select(*BASE_NAMES, "test_keys.*")
 
     profiles = Mo.country_profiles(
         of("http_requests"), of("tor"), of("vanilla_tor"), of("psiphon"), of("meek_fronted_requests_test"),

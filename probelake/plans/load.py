@@ -71,13 +71,14 @@ def stage(
     batches: Sequence[str] | None,
     keys: DataFrame | None = None,
     encoding: str = DEFAULT_ENCODING,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Parse the requested pairs once and keep the columns the tables need.
 
     ``keys`` (a ``key`` column) limits the stored files that are read, such
-    as to those uploaded before a watermark.
+    as to those uploaded before a watermark; ``wanted`` limits the pairs.
     """
-    recs = batch_records(tables, tests, batches, encoding)
+    recs = batch_records(tables, tests, batches, encoding, wanted)
     if keys is not None:
         recs = recs.join(keys.select("key").distinct(), "key", "left_semi")
     staged = recs.select(*BY, *FACT_COLUMNS, "report_filename")
@@ -244,14 +245,9 @@ def load_pairs(
     if not pairs:
         return spark.createDataFrame([], lake_schema("test_table")).select(*BY, *FACT_COLUMNS)
     wanted = spark.createDataFrame(pairs, "test_name string, batch string")
-    require_objects(
-        selection(tables, tests, batches).join(
-            wanted.withColumnRenamed("test_name", "test"), ["test", "batch"], "left_semi"),
-        tables.objects,
-    )
+    require_objects(selection(tables, tests, batches, wanted), tables.objects)
     run_id = uuid.uuid4().hex
-    staged = stage(tables, lake, run_id, tests, batches, keys, encoding)
-    staged = staged.join(wanted, list(BY), "left_semi")
+    staged = stage(tables, lake, run_id, tests, batches, keys, encoding, wanted)
     replace_pairs(lake, staged, pairs)
     log_pairs(lake, wanted, run_id)
     _write_summary(lake, tables, staged, wanted, run_id, tests, batches)
