@@ -125,13 +125,17 @@ def first_nodes(nodes: np.ndarray, values: list[np.ndarray]) -> Iterator[tuple[i
     node leaves the list with it, unless it may also be like a node that stays.
     """
     flat, starts = np.concatenate(values), np.cumsum([0, *map(len, values[:-1])])
-    left = np.argsort(nodes)
+    left, like_same = np.argsort(nodes), np.full(len(nodes), -1)
     while len(left) > 1:
         first, left = left[0], left[1:]
         hits = np.add.reduceat(np.isin(flat, values[first]), starts, dtype=np.int64)[left]
         like = hits >= MATCHES
-        for node in nodes[left[like]]:
-            yield int(nodes[first]), int(node)
+        near = left[like]
+        # Nodes that are all like one earlier first node, as this one is, need no new one.
+        if like_same[first] < 0 or (like_same[near] != like_same[first]).any():
+            like_same[near] = first
+            for node in nodes[near]:
+                yield int(nodes[first]), int(node)
         if like.all():
             return
         # Signatures that differ in few places differ from any third in about as many.
