@@ -183,10 +183,13 @@ def candidates(nodes: DataFrame) -> DataFrame:
     lists = settled(lists.join(lists.groupBy("value").agg(F.min("node").alias("first")), "value").where("first != node"))
     ahead = shared.select(F.col("node").alias("first"), F.col("values").alias("ahead"))
     meet = lists.select("first", "node").distinct().join(shared, "node").join(ahead, "first")
-    meet = settled(meet.select("first", "node", (F.size(F.array_intersect("ahead", "values")) >= MATCHES).alias("like")))
-    mixed = lists.join(meet.where("not like"), ["first", "node"], "left_semi").select("value").distinct()
-    rest = lists.join(mixed, "value", "left_semi").select("value", "node")
-    return meet.where("like").select("first", "node").union(_still_unmet(rest, shared)).distinct()
+    meet = settled(meet.select("first", "node", F.size(F.array_intersect("ahead", "values")).alias("hits")))
+    like = F.col("hits") >= MATCHES
+    # As in a single task below: what is like the first node stays only if it may be like one that is not.
+    met = lists.join(meet, ["first", "node"])
+    mixed = met.where(~like).groupBy("value").agg(F.max("hits").alias("most"))
+    rest = met.join(mixed, "value").where(~like | (F.col("hits") <= F.col("most") + COORDINATES - MATCHES)).select("value", "node")
+    return meet.where(like).select("first", "node").union(_still_unmet(rest, shared)).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5) -> DataFrame:
