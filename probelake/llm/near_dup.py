@@ -10,7 +10,9 @@ short without losing a candidate:
 * a value that no other node has cannot collide, and a node with fewer shared values
   than the threshold is out.  Of the others only a *prefix* is posted: ordered from
   rare to common, two signatures that collide ``MATCHES`` times must meet in it;
-* in every list each node meets the list's first node only.  Where some node is unlike it,
+* a node that has most of its values from one *leader*, the least node with these values,
+  is like it.  A list whose nodes all have the same leader needs no further look;
+* in every other list each node meets the list's first node only.  Where some node is unlike it,
   the others choose a new first node among them, and so on until none is left unmet.
   Nodes that are like the same first node, but are not joined by it, are compared among
   themselves, skipping those whose overlaps with it or small bitmaps rule a link out.
@@ -117,15 +119,16 @@ def similar(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= SIMILARITY * (a + b - shared)
 
 
-def first_nodes(nodes: np.ndarray, values: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+def first_nodes(nodes: np.ndarray, values: list[np.ndarray], leaders: np.ndarray) -> Iterator[tuple[int, int]]:
     """Pairs of a first node and one like it, so that any two nodes that collide often
     enough are such a pair or are both like the same first node.
 
-    ``values`` holds the shared values of each node's signature.  What is like the first
+    ``values`` holds the shared values of each node's signature.  Nodes with the same number
+    in ``leaders`` (-1: none) are known to be like one node already.  What is like the first
     node leaves the list with it, unless it may also be like a node that stays.
     """
     flat, starts = np.concatenate(values), np.cumsum([0, *map(len, values[:-1])])
-    left, like_same = np.argsort(nodes), np.full(len(nodes), -1)
+    left, like_same = np.argsort(nodes), np.where(leaders < 0, -1, leaders + len(nodes))
     while len(left) > 1:
         first, left = left[0], left[1:]
         hits = np.add.reduceat(np.isin(flat, values[first]), starts, dtype=np.int64)[left]
@@ -144,11 +147,12 @@ def first_nodes(nodes: np.ndarray, values: list[np.ndarray]) -> Iterator[tuple[i
 
 def _first_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for nodes, values in zip(batch.column("nodes"), batch.column("values")):
-            yield from first_nodes(nodes.values.to_numpy(), [v.values.to_numpy() for v in values])
+        for nodes, values, leaders in zip(*(batch.column(c) for c in ("nodes", "values", "leaders"))):
+            numbered = leaders.values.dictionary_encode().indices.fill_null(-1).to_numpy()
+            yield from first_nodes(nodes.values.to_numpy(), [v.values.to_numpy() for v in values], numbered)
 
 
-def _still_unmet(lists: DataFrame, shared: DataFrame) -> DataFrame:
+def _still_unmet(lists: DataFrame, led: DataFrame) -> DataFrame:
     """Further pairs of first nodes and nodes like them in ``lists`` (``value``, ``node``).
 
     Long lists are cut into blocks, each of which meets every other; lists with the same
@@ -159,9 +163,10 @@ def _still_unmet(lists: DataFrame, shared: DataFrame) -> DataFrame:
     cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     together = cut.groupBy("value", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
     together = together.agg(F.sort_array(F.collect_list("node")).alias("nodes")).where("size(nodes) > 1").select("nodes").distinct()
-    members = together.select(F.xxhash64("nodes").alias("together"), F.explode("nodes").alias("node")).join(shared, "node")
-    members = members.groupBy("together").agg(F.collect_list(F.struct("node", "values")).alias("all"))
-    return map_rows(members.select(F.col("all.node").alias("nodes"), F.col("all.values").alias("values")), _first_nodes, "first long, node long")
+    members = together.select(F.xxhash64("nodes").alias("together"), F.explode("nodes").alias("node")).join(led, "node")
+    members = members.groupBy("together").agg(F.collect_list(F.struct("node", "values", "leader")).alias("all"))
+    members = members.select(F.col("all.node").alias("nodes"), F.col("all.values").alias("values"), F.col("all.leader").alias("leaders"))
+    return map_rows(members, _first_nodes, "first long, node long")
 
 
 def candidates(nodes: DataFrame) -> DataFrame:
@@ -171,16 +176,20 @@ def candidates(nodes: DataFrame) -> DataFrame:
     """
     posts = nodes.select("node", F.explode("signature").alias("value"))
     # Counting nodes, not rows, needs the same columns as the join, which then reuses the shuffle.
-    common = posts.groupBy("value").agg(F.count("node").alias("nodes")).where("nodes > 1")
-    shared = settled(
-        posts.join(common, "value").groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("nodes", "value"))).alias("values"))
-        .where(F.size("values") >= MATCHES)
-        .select("node", "values.value"))
-    shared = shared.withColumnRenamed("value", "values")
+    common = posts.groupBy("value").agg(F.count("node").alias("nodes"), F.min("node").alias("least")).where("nodes > 1")
+    posted = posts.join(common, "value").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("nodes", "value", "least"))).alias("posted"))
+    posted = posted.where(F.size("posted") >= MATCHES)
+    # MATCHES is over half of the coordinates, so a node with that many places is in the middle.
+    middle = F.sort_array("posted.least")[F.floor(F.size("posted") / 2).cast("int")]
+    posted = posted.select("node", F.col("posted.value").alias("values"), F.col("posted.least").alias("least"), middle.alias("leader"))
+    leads = F.size(F.filter("least", lambda node: node == F.col("leader"))) >= MATCHES
+    led = settled(posted.select("node", "values", F.when(leads, F.col("leader")).alias("leader")))
+    shared = led.select("node", "values")
     prefix = F.slice("values", F.lit(1), F.size("values") - MATCHES + 1)
-    lists = shared.select("node", F.explode(prefix).alias("value"))
-    lists = settled(lists.join(lists.groupBy("value").agg(F.min("node").alias("first")), "value").where("first != node"))
+    lists = led.select("node", "leader", F.explode(prefix).alias("value"))
+    several = (F.count("leader") < F.count("node")) | (F.min("leader") != F.max("leader"))
+    firsts = lists.groupBy("value").agg(F.min("node").alias("first"), several.alias("several")).where("several").select("value", "first")
+    lists = settled(lists.select("value", "node").join(firsts, "value").where("first != node"))
     ahead = shared.select(F.col("node").alias("first"), F.col("values").alias("ahead"))
     meet = lists.select("first", "node").distinct().join(shared, "node").join(ahead, "first")
     meet = settled(meet.select("first", "node", F.size(F.array_intersect("ahead", "values")).alias("hits")))
@@ -189,7 +198,8 @@ def candidates(nodes: DataFrame) -> DataFrame:
     met = lists.join(meet, ["first", "node"])
     mixed = met.where(~like).groupBy("value").agg(F.max("hits").alias("most"))
     rest = met.join(mixed, "value").where(~like | (F.col("hits") <= F.col("most") + COORDINATES - MATCHES)).select("value", "node")
-    return meet.where(like).select("first", "node").union(_still_unmet(rest, shared)).distinct()
+    near_leader = led.where("leader != node").select(F.col("leader").alias("first"), "node")
+    return near_leader.union(meet.where(like).select("first", "node")).union(_still_unmet(rest, led)).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5) -> DataFrame:
