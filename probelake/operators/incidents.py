@@ -96,6 +96,27 @@ def tor_failure_context(bootstraps: DataFrame, reachability: DataFrame) -> DataF
         "id", *by, "error", F.col("at").alias("failed_at"), F.col("found.at").alias("tested_at"), "found.total", "found.accessible")
 
 
+def compare_tools(attempts: DataFrame) -> DataFrame:
+    """How often one way around blocking beats another where a network tried both on one day.
+
+    ``attempts`` has ``tool``, ``worked``, ``probe_cc``, ``probe_asn`` and
+    ``measurement_start_time``; rows with a null in any, or of an unknown network, are left
+    out.  Every network and UTC day counts once for a pair of tools, whatever its number of
+    measurements; equal success rates are neither better nor worse.
+    """
+    by = ["probe_cc", "probe_asn", "day"]
+    known = attempts.select("probe_cc", "probe_asn", F.to_date("measurement_start_time").alias("day"), "tool", "worked").dropna()
+    rates = known.where(F.col("probe_asn") != UNKNOWN_NETWORK).groupBy(*by, "tool").agg(F.count_if("worked").alias("worked"), F.count("*").alias("tried"))
+    # One entry per tool is left of a network's day.
+    days = rates.groupBy(*by).agg(F.collect_list(F.struct("tool", "worked", "tried")).alias("tools")).where(F.size("tools") > 1)
+    one = days.select("probe_cc", "tools", F.explode("tools").alias("one"))
+    both = one.select("probe_cc", "one", F.explode(F.filter("tools", lambda other: other["tool"] > F.col("one.tool"))).alias("other"))
+    # Fractions are compared by their cross products, which are exact.
+    ahead = F.col("one.worked") * F.col("other.tried") - F.col("other.worked") * F.col("one.tried")
+    return both.groupBy("probe_cc", F.col("one.tool").alias("tool"), F.col("other.tool").alias("other_tool")).agg(
+        F.count("*").alias("compared"), F.count_if(ahead > 0).alias("better"), F.count_if(ahead < 0).alias("worse"))
+
+
 def site_hosts() -> Column:
     """``hosts``: the hosts a record's requests name, from ``element``, its JSON text.
 

@@ -19,6 +19,7 @@ Entry points:
 - ``rerun_batch``: reload listed pairs;
 - ``resume_load``: finish a stopped full load from its log;
 - ``incremental_load``: merge files uploaded after a watermark;
+- ``load_with_results``: a test whose facts also hold its result fields;
 - ``consolidate_lake``: one deduplicated fact table and time dimension of a test.
 """
 
@@ -31,12 +32,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from probelake.config import DEFAULT_ENCODING, TESTS, work_root
 from probelake.operators.measurements import batch_records, selection
+from probelake.operators.parse import typed_test_keys
 from probelake.operators.sinks import write_batch, write_partitioned
 from probelake.operators.star import fact_table, report_table, start_time_table
-from probelake.schemas import FACT, FACT_COLUMNS, START_TIME, lake_schema
+from probelake.schemas import FACT, FACT_COLUMNS, START_TIME, TEST_KEYS, lake_schema
 from probelake.sources.lake import TABLES, Lake
 from probelake.sources.manifest import require_objects
 from probelake.sources.tables import InputTables
@@ -185,16 +188,23 @@ def replace_tables(lake: Lake, new_tables: dict[str, DataFrame], wanted: DataFra
 
 
 def _replace_tests(lake: Lake, staged: DataFrame, tests: Sequence[str]) -> None:
-    """Replace every batch of the given tests: one write per table (per test for a subset)."""
-    if tuple(tests) == TESTS:
+    """Replace every batch of the given tests: one write per table (per test for a subset).
+
+    Tests that the lake holds besides the given ones stay as they are.
+    """
+    if tuple(tests) == TESTS and lake.stored_tests() <= set(TESTS):
         for table, df in tables_of(staged).items():
             write_partitioned(df, lake.path(table), _partitions(table), mode="overwrite")
         return
     for test_name in tests:
-        rows = staged.where(F.col("test_name") == test_name)
-        for table, df in tables_of(rows).items():
-            write_partitioned(df.drop("test_name"), f"{lake.path(table)}/test_name={test_name}",
-                              _partitions(table)[1:], mode="overwrite")
+        _replace_test(lake, test_name, tables_of(staged.where(F.col("test_name") == test_name)))
+
+
+def _replace_test(lake: Lake, test_name: str, new_tables: dict[str, DataFrame]) -> None:
+    """Replace every batch of one test, and nothing else."""
+    for table, df in new_tables.items():
+        write_partitioned(df.drop("test_name"), f"{lake.path(table)}/test_name={test_name}",
+                          _partitions(table)[1:], mode="overwrite")
 
 
 def load_history(
@@ -227,6 +237,29 @@ def load_history(
     return out.select(*BY, *FACT_COLUMNS)
 
 
+def load_with_results(tables: InputTables, lake: Lake, test_name: str = "web_connectivity",
+                      encoding: str = DEFAULT_ENCODING) -> DataFrame:
+    """Load every batch of one test, with its result fields as further columns of the facts.
+
+    Two results under one measurement id are two facts.  Readers that know only the six
+    usual columns can read these facts too.  Tables of other tests are not touched.
+    Fails when a selected key has no stored object.  Returns the facts written.
+    """
+    require_objects(selection(tables, [test_name]), tables.objects)
+    run_id, results = uuid.uuid4().hex, TEST_KEYS[test_name]
+    records = batch_records(tables, [test_name], encoding=encoding)
+    records = records.select(*BY, *FACT_COLUMNS, "report_filename", typed_test_keys(test_name).alias("results"))
+    records.select("*", "results.*").drop("results").write.mode("errorifexists").parquet(lake.staging_path(run_id))
+    staged = tables.spark.read.parquet(lake.staging_path(run_id))
+    facts = staged.select(*BY, *FACT_COLUMNS, *results.fieldNames()).distinct()
+    _replace_test(lake, test_name, tables_of(staged) | {"test_table": facts})
+    log_pairs(lake, configured_pairs(tables, [test_name], None), run_id)
+    lake.remove_staging(run_id)
+    schema = StructType(lake_schema("test_table").fields + results.fields)
+    stored = tables.spark.read.schema(schema).option("basePath", lake.path("test_table"))
+    return stored.parquet(f"{lake.path('test_table')}/test_name={test_name}").select("batch", *FACT_COLUMNS, *results.fieldNames())
+
+
 def load_pairs(
     tables: InputTables,
     lake: Lake,

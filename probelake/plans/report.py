@@ -29,6 +29,37 @@ def country_population(population: DataFrame, country_codes: DataFrame) -> DataF
     return join_checked(population, codes, population["iso_code_3"] == codes["alpha_3"], "inner")
 
 
+def lookup_faults(population: DataFrame, country_codes: DataFrame, year: int = 2019) -> DataFrame:
+    """Faults in the lookup tables that drop a country from the report or give it two places.
+
+    One row ``issue, code, n`` per fault of a three-letter code:
+
+    - ``no_country``: population rows that join no country, such as those of aggregates;
+    - ``no_population``: a country without a population row in ``year``;
+    - ``no_value``: a country whose population rows hold no value;
+    - ``no_alpha_2``: a joined country without the two-letter code that measurements carry;
+    - ``several_places``: a country that takes ``n`` > 1 places in the ranking.
+
+    Sound codes are absent; ``n`` is 1 for the other issues.
+    """
+    people = population.where(F.col("year") == year).groupBy(F.col("iso_code_3").alias("code")).agg(
+        F.count("*").alias("rows"), F.count("value").alias("values"))
+    countries = country_codes.distinct().groupBy(F.col("alpha_3").alias("code")).agg(
+        F.count("*").alias("countries"), F.count("alpha_2").alias("named"))
+    known = people.join(countries, "code", "full").where(F.col("code").isNotNull())
+    joined, places = F.col("rows").isNotNull() & F.col("countries").isNotNull(), F.col("rows") * F.col("countries")
+    issues = {
+        "no_country": F.col("countries").isNull(),
+        "no_population": F.col("rows").isNull(),
+        "no_value": joined & (F.col("values") == 0),
+        "no_alpha_2": joined & (F.col("named") < F.col("countries")),
+        "several_places": joined & (places > 1),
+    }
+    found = F.array(*(F.when(fault, F.struct(F.lit(issue).alias("issue"), "code", (places if issue == "several_places" else F.lit(1).cast("long")).alias("n")))
+                      for issue, fault in issues.items()))
+    return known.select(F.inline(F.array_compact(found)))
+
+
 def rank_order() -> list:
     """Population descending (NULLs last), then alpha-3 and alpha-2 codes, then name."""
     return [

@@ -65,6 +65,10 @@ TEST_KEYS: dict[str, T.StructType] = {
         ("tor_version", T.StringType()),
         ("transport_name", T.StringType()),
     ),
+    "web_connectivity": _fields(
+        ("accessible", T.BooleanType()),
+        ("blocking", T.StringType()),
+    ),
 }
 
 

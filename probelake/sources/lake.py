@@ -49,6 +49,11 @@ class Lake:
             df = df.where(F.col("batch").isin(batches))
         return df
 
+    def stored_tests(self) -> set[str]:
+        """Tests that have a folder in the fact table."""
+        store, pattern = hadoop_path(self.spark, f"{self.path('test_table')}/test_name=*")
+        return {entry.getPath().getName().removeprefix("test_name=") for entry in store.globStatus(pattern) or []}
+
     def read_log(self) -> DataFrame:
         return self.spark.read.schema(LOAD_LOG).parquet(f"{self.root.rstrip('/')}/_load_log")
 
