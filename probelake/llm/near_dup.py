@@ -10,12 +10,12 @@ short without losing a candidate:
 * a value that no other node has cannot collide, and a node with fewer shared values
   than the threshold is out.  Of the others only a *prefix* is posted: ordered from
   rare to common, two signatures that collide ``MATCHES`` times must meet in it;
-* a node that has most of its values from one *leader*, the least node with these values,
-  is like it.  A list whose nodes all have the same leader needs no further look;
-* in every other list each node meets the list's first node only.  Where some node is unlike it,
-  the others choose a new first node among them, and so on until none is left unmet.
-  Nodes that are like the same first node, but are not joined by it, are compared among
-  themselves, skipping those whose overlaps with it or small bitmaps rule a link out.
+* the *leader* of a node is the least node that it has most values from.  All nodes of a
+  list meet one *first* node, the commonest leader among them, so a group of copies needs few.
+
+Nodes that met the same first node, but are not joined by it, may still be linked among
+themselves.  Then they differ from it in the same shingles, so they are looked up by the
+rarest of their differences, not compared all with all.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -45,7 +45,7 @@ SIMILARITY = 80
 # Most rows of two numbers that are broadcast to save a shuffle of texts or shingle sets.
 BROADCAST_ROWS = 1_000_000
 
-# Nodes of a long list that are compared in one task with as many others of it.
+# Nodes of a long list that others are compared with in one task.
 BLOCK = 1000
 
 # 64-bit words of the bitmap that rules out most unlike sets before they are compared.
@@ -119,87 +119,50 @@ def similar(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= SIMILARITY * (a + b - shared)
 
 
-def first_nodes(nodes: np.ndarray, values: list[np.ndarray], leaders: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of a first node and one like it, so that any two nodes that collide often
-    enough are such a pair or are both like the same first node.
-
-    ``values`` holds the shared values of each node's signature.  Nodes with the same number
-    in ``leaders`` (-1: none) are known to be like one node already.  What is like the first
-    node leaves the list with it, unless it may also be like a node that stays.
-    """
-    flat, starts = np.concatenate(values), np.cumsum([0, *map(len, values[:-1])])
-    left, like_same = np.argsort(nodes), np.where(leaders < 0, -1, leaders + len(nodes))
-    while len(left) > 1:
-        first, left = left[0], left[1:]
-        hits = np.add.reduceat(np.isin(flat, values[first]), starts, dtype=np.int64)[left]
-        like = hits >= MATCHES
-        near = left[like]
-        # Nodes that are all like one earlier first node, as this one is, need no new one.
-        if like_same[first] < 0 or (like_same[near] != like_same[first]).any():
-            like_same[near] = first
-            for node in nodes[near]:
-                yield int(nodes[first]), int(node)
-        if like.all():
-            return
-        # Signatures that differ in few places differ from any third in about as many.
-        left = left[~like | (hits <= hits[~like].max() + COORDINATES - MATCHES)]
-
-
-def _first_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for nodes, values, leaders in zip(*(batch.column(c) for c in ("nodes", "values", "leaders"))):
-            numbered = leaders.values.dictionary_encode().indices.fill_null(-1).to_numpy()
-            yield from first_nodes(nodes.values.to_numpy(), [v.values.to_numpy() for v in values], numbered)
-
-
-def _still_unmet(lists: DataFrame, led: DataFrame) -> DataFrame:
-    """Further pairs of first nodes and nodes like them in ``lists`` (``value``, ``node``).
-
-    Long lists are cut into blocks, each of which meets every other; lists with the same
-    nodes are searched once.
-    """
-    blocks = lists.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    cut = lists.join(blocks, "value").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    together = cut.groupBy("value", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-    together = together.agg(F.sort_array(F.collect_list("node")).alias("nodes")).where("size(nodes) > 1").select("nodes").distinct()
-    members = together.select(F.xxhash64("nodes").alias("together"), F.explode("nodes").alias("node")).join(led, "node")
-    members = members.groupBy("together").agg(F.collect_list(F.struct("node", "values", "leader")).alias("all"))
-    members = members.select(F.col("all.node").alias("nodes"), F.col("all.values").alias("values"), F.col("all.leader").alias("leaders"))
-    return map_rows(members, _first_nodes, "first long, node long")
-
-
 def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs ``first``, ``node`` that collide often enough.
-
-    Any two nodes that do are such a pair or have a ``first`` in common.
-    """
+    """Pairs ``first``, ``node``, so that any two nodes that collide often enough have a ``first`` in common."""
     posts = nodes.select("node", F.explode("signature").alias("value"))
     # Counting nodes, not rows, needs the same columns as the join, which then reuses the shuffle.
     common = posts.groupBy("value").agg(F.count("node").alias("nodes"), F.min("node").alias("least")).where("nodes > 1")
-    posted = posts.join(common, "value").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("nodes", "value", "least"))).alias("posted"))
+    posted = posts.join(common, "value").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("nodes", "value"))).alias("posted"), F.mode("least", True).alias("leader"))
     posted = posted.where(F.size("posted") >= MATCHES)
-    # MATCHES is over half of the coordinates, so a node with that many places is in the middle.
-    middle = F.sort_array("posted.least")[F.floor(F.size("posted") / 2).cast("int")]
-    posted = posted.select("node", F.col("posted.value").alias("values"), F.col("posted.least").alias("least"), middle.alias("leader"))
-    leads = F.size(F.filter("least", lambda node: node == F.col("leader"))) >= MATCHES
-    led = settled(posted.select("node", "values", F.when(leads, F.col("leader")).alias("leader")))
-    shared = led.select("node", "values")
-    prefix = F.slice("values", F.lit(1), F.size("values") - MATCHES + 1)
-    lists = led.select("node", "leader", F.explode(prefix).alias("value"))
-    several = (F.count("leader") < F.count("node")) | (F.min("leader") != F.max("leader"))
-    firsts = lists.groupBy("value").agg(F.min("node").alias("first"), several.alias("several")).where("several").select("value", "first")
-    lists = settled(lists.select("value", "node").join(firsts, "value").where("first != node"))
-    ahead = shared.select(F.col("node").alias("first"), F.col("values").alias("ahead"))
-    meet = lists.select("first", "node").distinct().join(shared, "node").join(ahead, "first")
-    meet = settled(meet.select("first", "node", F.size(F.array_intersect("ahead", "values")).alias("hits")))
-    like = F.col("hits") >= MATCHES
-    # As in a single task below: what is like the first node stays only if it may be like one that is not.
-    met = lists.join(meet, ["first", "node"])
-    mixed = met.where(~like).groupBy("value").agg(F.max("hits").alias("most"))
-    rest = met.join(mixed, "value").where(~like | (F.col("hits") <= F.col("most") + COORDINATES - MATCHES)).select("value", "node")
-    near_leader = led.where("leader != node").select(F.col("leader").alias("first"), "node")
-    return near_leader.union(meet.where(like).select("first", "node")).union(_still_unmet(rest, led)).distinct()
+    prefix = F.slice("posted.value", F.lit(1), F.size("posted") - MATCHES + 1)
+    lists = settled(posted.select("node", "leader", F.explode(prefix).alias("value")))
+    firsts = lists.groupBy("value").agg(F.count("node").alias("nodes"), F.mode("leader", True).alias("first")).where("nodes > 1")
+    return lists.join(firsts.select("value", "first"), "value").where("first != node").select("first", "node").distinct()
+
+
+def late_links(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """Linked components ``first``, ``second`` among nodes that met the same first node.
+
+    ``met`` has ``differ``, the shingles that only one of ``first`` and ``node`` has, and
+    ``apart`` where the first node's component is another.  Sets are linked if they differ
+    in at most a ninth of the sum of their sizes.  Two nodes, one of them apart, thus share
+    at least half of what their differences exceed that by, which is never nothing.
+    """
+    star = met.join(met.where("apart").select("first").distinct(), "first", "left_semi")
+    posts = star.select("first", "node", F.explode("differ").alias("value"))
+    common = posts.groupBy("first", "value").agg(F.count("node").alias("nodes")).where("nodes > 1")
+    shared = posts.join(common, ["first", "value"]).groupBy("first", "node").agg(F.sort_array(F.collect_list(F.struct("nodes", "value"))).alias("values"))
+    # Only a list's value with enough others behind it can be the first that two nodes share.
+    places = shared.select("first", "node", F.size("values").alias("size"), F.posexplode("values").alias("place", "value"))
+    places = places.select("first", "node", "value.*", (F.col("size") - F.col("place")).alias("behind"))
+    lists = places.join(star.select("first", "node", "n_first", "n", "component", "apart", "bits", F.size("differ").alias("off")), ["first", "node"])
+    # A linked node's set has at most 5/4 of the size, and differs from the first node in nearly as many shingles.
+    lists = lists.where((F.col("behind") >= F.col("off") - F.col("n") / 4) & (F.col("apart") | (18 * F.col("behind") > 9 * F.col("off") + F.col("n_first") - F.col("n"))))
+    lists = settled(lists.withColumn("blocks", F.ceil(F.col("nodes") / BLOCK).cast("int")).drop("n_first", "nodes"))
+    a = lists.where("apart").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("a")
+    b = lists.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).alias("b")
+    differ = sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
+    both = F.col("a.n") + F.col("b.n")
+    pairs = settled(a.join(b, (F.col("a.first") == F.col("b.first")) & (F.col("a.value") == F.col("b.value")) & (F.col("a.block") == F.col("b.block")) & (F.col("a.component") != F.col("b.component"))
+                           & (18 * F.least("a.behind", "b.behind") >= 9 * (F.col("a.off") + F.col("b.off")) - both) & (9 * differ <= both))
+                    .select(F.col("a.node").alias("node"), F.col("b.node").alias("other"), F.col("a.component").alias("first"), F.col("b.component").alias("second")).distinct())
+    left = join_checked(sets, pairs, "node", max_rows=BROADCAST_ROWS).withColumnRenamed("shingles", "own").drop("node", "bits")
+    right = join_checked(sets.select(F.col("node").alias("other"), "shingles"), pairs.select("other").distinct(), "other", "left_semi", BROADCAST_ROWS)
+    linked = similar(F.size(F.array_intersect("own", "shingles")), F.size("own"), F.size("shingles"))
+    return left.join(right, "other").where(linked).select("first", "second").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5) -> DataFrame:
@@ -222,29 +185,18 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = settled(map_rows(join_checked(texts, sources, ["id", "digest"], max_rows=BROADCAST_ROWS).select(F.col("id").alias("node"), "text"), _sets(size),
                             "node long, shingles array<long>, bits array<long>", 200))
 
-    ahead = join_checked(sets.withColumnRenamed("node", "first"), meet.select("first").distinct(), "first", "left_semi", BROADCAST_ROWS)
-    ahead = ahead.withColumnRenamed("shingles", "ahead")
+    ahead = join_checked(sets.select(F.col("node").alias("first"), F.col("shingles").alias("ahead")), meet.select("first").distinct(), "first", "left_semi", BROADCAST_ROWS)
+    differ = F.concat(F.array_except("ahead", "shingles"), F.array_except("shingles", "ahead"))
     met = settled(join_checked(sets, meet, "node", max_rows=BROADCAST_ROWS).join(ahead, "first").select(
-        "first", "node", F.size("ahead").alias("n_first"), F.size("shingles").alias("n"),
-        F.size(F.array_intersect("ahead", "shingles")).alias("shared")))
-    joined = connected_components(met.where(similar(F.col("shared"), F.col("n_first"), F.col("n"))).select("first", "node"))
+        "first", "node", F.size("ahead").alias("n_first"), F.size("shingles").alias("n"), "bits", differ.alias("differ")))
+    shared = (F.col("n_first") + F.col("n") - F.size("differ")) / 2
+    joined = connected_components(met.where(similar(shared, F.col("n_first"), F.col("n"))).select("first", "node"))
 
     # Nodes that their list's first node did not join, against all that met the same one.
     label = joined.select("node", "component")
     known = met.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
     known = known.join(label.select(F.col("node").alias("first"), F.col("component").alias("of_first")), "first", "left")
-    known = settled(known.withColumn("apart", F.col("component") != F.coalesce("of_first", "first")))
-    left = join_checked(sets, known.where("apart"), "node", max_rows=BROADCAST_ROWS)
-    right = known.join(known.where("apart").select("first").distinct(), "first", "left_semi")
-    right = join_checked(sets, right, "node", max_rows=BROADCAST_ROWS)
-    a, b = left.alias("a"), right.alias("b")
-    most = F.least("a.shared", "b.shared") + F.least(F.expr("a.n - a.shared"), F.expr("b.n - b.shared"))
-    differ = sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
-    late = settled(a.join(b, (F.col("a.first") == F.col("b.first")) & (F.col("a.component") != F.col("b.component"))
-                          & similar(most, F.col("a.n"), F.col("b.n"))
-                          & similar((F.col("a.n") + F.col("b.n") - differ) / 2, F.col("a.n"), F.col("b.n"))
-                          & similar(F.size(F.array_intersect("a.shingles", "b.shingles")), F.col("a.n"), F.col("b.n")))
-                   .select(F.col("a.component").alias("first"), F.col("b.component").alias("second")).distinct())
+    late = settled(late_links(known.withColumn("apart", F.col("component") != F.coalesce("of_first", "first")), sets))
     if not late.isEmpty():
         over = connected_components(late).select(F.col("node").alias("component"), F.col("component").alias("over"))
         # Components that only late links touch hold single nodes, which have no label yet.

@@ -135,6 +135,29 @@ def test_documents_of_shared_blocks_lose_no_link(spark, monkeypatch):
         assert found == dict(enumerate(group)) and len(set(group)) < 260
 
 
+def test_unlike_copies_of_one_text_meet_few_nodes_and_lose_no_link(spark):
+    # Made-up copies of one text with up to a fifth of their words replaced by common ones.
+    pick = random.Random(5)
+    base, texts = [f"w{pick.randrange(200)}" for _ in range(150)], []
+    for _ in range(400):
+        changed = pick.choice((0, 4, 10, 20, 30))
+        places = set(pick.sample(range(150), changed))
+        texts.append(" ".join(f"w{pick.randrange(200)}" if i in places else word for i, word in enumerate(base)))
+    texts = sorted(set(texts))
+    sets = [near_dup.shingles(near_dup.WordHashes(), t.encode(), 2) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    nodes = spark.createDataFrame([(i, near_dup.signature(s).view(np.int64).tolist()) for i, s in enumerate(sets)], "node long, signature array<long>")
+    assert near_dup.candidates(nodes).count() < 2 * len(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.row.doc_id: r.component_id for r in near_dup.group_near_duplicates(docs, size=2).collect()}
+    assert found == dict(enumerate(group)) and len(set(group)) > 50
+
+
 def test_bitmaps_never_differ_more_than_their_sets():
     rng = np.random.default_rng(3)
     for common, own in ((0, 1), (50, 5), (300, 80), (5000, 900)):
