@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import fixture
 from probelake.config import prepare_session
+from probelake.operators import measurements, quality
 from probelake.operators.measurements import batch_records
 from probelake.plans import load as L
 from probelake.plans import report as R
@@ -109,3 +110,10 @@ def test_missing_object_fails(spark, scratch):
         "overwrite").parquet(f"{folder}/source_objects.parquet")
     with pytest.raises(FileNotFoundError):
         L.load_history(InputTables(spark, folder), Lake(spark, f"{scratch}/lake"), tests=["http_requests"])
+
+
+def test_copies_are_counted_without_repeating_rows(tables):
+    found = quality.duplicate_measurements(batch_records(tables))
+    assert "Expand" not in found._jdf.queryExecution().toString()
+    copies = {(r.id, r.copies, r.keys, r.batches) for r in found.collect()}
+    assert ("m2", 2, 2, 2) in copies and all(r[0] != "m1" for r in copies)
