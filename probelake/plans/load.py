@@ -81,9 +81,7 @@ def stage(
     ``keys`` (a ``key`` column) limits the stored files that are read, such
     as to those uploaded before a watermark; ``wanted`` limits the pairs.
     """
-    recs = batch_records(tables, tests, batches, encoding, wanted)
-    if keys is not None:
-        recs = recs.join(keys.select("key").distinct(), "key", "left_semi")
+    recs = batch_records(tables, tests, batches, encoding, wanted, keys)
     staged = recs.select(*BY, *FACT_COLUMNS, "report_filename")
     path = lake.staging_path(run_id)
     staged.write.mode("errorifexists").parquet(path)

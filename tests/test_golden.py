@@ -117,3 +117,12 @@ def test_copies_are_counted_without_repeating_rows(tables):
     assert "Expand" not in found._jdf.queryExecution().toString()
     copies = {(r.id, r.copies, r.keys, r.batches) for r in found.collect()}
     assert ("m2", 2, 2, 2) in copies and all(r[0] != "m1" for r in copies)
+
+
+def test_only_lines_of_the_files_asked_for_are_parsed(tables, scratch, monkeypatch):
+    parsed, parse = [], measurements.records
+    monkeypatch.setattr(measurements, "records", lambda lines, *more: parsed.append(lines) or parse(lines, *more))
+    lake = Lake(tables.spark, f"{scratch}/lake")
+    L.load_history(tables, lake, keys=tables.objects.where(F.col("key") == fixture.KEY_B).select("key"))
+    assert {r.key for lines in parsed for r in lines.select("key").distinct().collect()} == {fixture.KEY_B}
+    assert {r.batch for r in lake.read("test_table").collect()} == {fixture.BATCH_B}
