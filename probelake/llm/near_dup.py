@@ -1,10 +1,11 @@
-"""Groups of near-duplicate documents through shared MinHash coordinates.
+"""Groups of near-duplicate documents through shared MinHash bands.
 
-A document's shingles are reduced to a signature, one least hash for each of
-``COORDINATES`` functions.  Two documents agree in a coordinate about as often as
-their shingle sets overlap, so documents are posted under each (coordinate, value)
-pair and pairs that collide often enough are candidates.  Three steps keep the lists
-short without losing a candidate:
+A document's shingles are reduced to least hashes, in which two documents agree about
+as often as their shingle sets overlap.  Its signature has one value for every
+``BAND`` of them.  Documents are posted under each value, and pairs that collide often
+enough are candidates.  Unlike documents share many a single least hash in a large
+corpus, but hardly ever a whole band.  Three steps keep the lists short without losing
+a candidate:
 
 * documents with equal shingle sets are one node;
 * a value that no other node has cannot collide, and a node with fewer shared values
@@ -34,10 +35,11 @@ from probelake.llm.text import WordHashes, documents, map_rows, mix, settled
 from probelake.operators.graph import connected_components
 from probelake.operators.joins import join_checked
 
-# Hash functions of a signature, and collisions that make a pair a candidate.  A pair
-# at 80 % similarity collides less often with a chance of about one in 100,000.
-COORDINATES = 64
-MATCHES = 36
+# Values of a signature, hash functions behind each, and collisions that make a pair a
+# candidate.  A pair at 80 % similarity collides less often with a chance of about one in 100,000.
+BANDS = 21
+BAND = 3
+MATCHES = 2
 
 # Least similarity of a link, in percent.
 SIMILARITY = 80
@@ -51,7 +53,7 @@ BLOCK = 1000
 # 64-bit words of the bitmap that rules out most unlike sets before they are compared.
 BITMAP_WORDS = 16
 
-_SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
+_SEEDS = mix(np.arange(1, BANDS * BAND + 1, dtype=np.uint64))
 _FACTORS = mix(_SEEDS) | np.uint64(1)
 
 
@@ -72,13 +74,13 @@ def shingles(known: WordHashes, text: bytes, size: int) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    """The least value of each hash function, spread so that equal values of
-    different coordinates differ."""
-    least = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
+    """One value for the least hashes of each band, spread so that equal ones of
+    different bands differ."""
+    least = np.full(BANDS * BAND, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(found), 4096):
         part = (found[None, start:start + 4096] ^ _SEEDS[:, None]) * _FACTORS[:, None]
         least = np.minimum(least, part.min(axis=1))
-    return mix(least + _SEEDS)
+    return mix(least + _SEEDS).reshape(BANDS, BAND).sum(axis=1)
 
 
 def bitmap(found: np.ndarray) -> np.ndarray:

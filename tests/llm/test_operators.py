@@ -158,6 +158,14 @@ def test_unlike_copies_of_one_text_meet_few_nodes_and_lose_no_link(spark):
     assert found == dict(enumerate(group)) and len(set(group)) > 50
 
 
+def test_unlike_documents_of_common_word_pairs_are_no_candidates(spark):
+    rng = np.random.default_rng(5)
+    # Made up for the test: every pair of these words is in several texts, but no two texts are alike.
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 150, 400)) for _ in range(300)]
+    nodes = [(i, near_dup.signature(near_dup.shingles(near_dup.WordHashes(), t.encode(), 2)).view(np.int64).tolist()) for i, t in enumerate(texts)]
+    assert near_dup.candidates(spark.createDataFrame(nodes, "node long, signature array<long>")).count() < len(texts) / 10
+
+
 def test_bitmaps_never_differ_more_than_their_sets():
     rng = np.random.default_rng(3)
     for common, own in ((0, 1), (50, 5), (300, 80), (5000, 900)):
