@@ -28,7 +28,9 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,6 +156,20 @@ def _leaf_path(lake: Lake, table: str, leaf: tuple) -> str:
     return path
 
 
+def _write_all(writes: Iterable[tuple[DataFrame, str, Sequence[str]]], **options) -> None:
+    """Write several tables (rows, path, partition columns) at the same time.
+
+    A table with many small folders keeps few tasks busy for long; the others use the
+    remaining cores meanwhile.  Returns when all have ended, and raises if one failed.
+    """
+    writes = list(writes)
+    in_session = inheritable_thread_target(writes[0][0].sparkSession)
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(in_session(write_partitioned), *write, **options) for write in writes]
+    for write in running:
+        write.result()
+
+
 def replace_pairs(lake: Lake, staged: DataFrame, pairs: Iterable[tuple[str, str]]) -> None:
     """Make the three tables of each pair exactly what ``staged`` gives.
 
@@ -169,7 +185,10 @@ def replace_pairs(lake: Lake, staged: DataFrame, pairs: Iterable[tuple[str, str]
 
 
 def replace_tables(lake: Lake, new_tables: dict[str, DataFrame], wanted: DataFrame) -> None:
-    """Make the lake's tables of the ``wanted`` pairs exactly ``new_tables``, as ``replace_pairs`` does."""
+    """Make the lake's tables of the ``wanted`` pairs exactly ``new_tables``, as ``replace_pairs`` does.
+
+    The last table is written when the others are complete.
+    """
     spark = lake.spark
     for table, df in new_tables.items():
         cols = list(_partitions(table))
@@ -181,8 +200,9 @@ def replace_tables(lake: Lake, new_tables: dict[str, DataFrame], wanted: DataFra
         body = _empty(spark, table).drop(*cols)
         for leaf in sorted(old - fresh, key=str):
             write_batch(body, _leaf_path(lake, table, leaf))
-    for table, df in new_tables.items():
-        write_partitioned(df, lake.path(table), _partitions(table), mode="overwrite", dynamic=True)
+    *first, last = [(df, lake.path(table), _partitions(table)) for table, df in new_tables.items()]
+    for writes in (first, [last]):
+        _write_all(writes, mode="overwrite", dynamic=True)
 
 
 def _replace_tests(lake: Lake, staged: DataFrame, tests: Sequence[str]) -> None:
@@ -191,8 +211,7 @@ def _replace_tests(lake: Lake, staged: DataFrame, tests: Sequence[str]) -> None:
     Tests that the lake holds besides the given ones stay as they are.
     """
     if tuple(tests) == TESTS and lake.stored_tests() <= set(TESTS):
-        for table, df in tables_of(staged).items():
-            write_partitioned(df, lake.path(table), _partitions(table), mode="overwrite")
+        _write_all(((df, lake.path(table), _partitions(table)) for table, df in tables_of(staged).items()), mode="overwrite")
         return
     for test_name in tests:
         _replace_test(lake, test_name, tables_of(staged.where(F.col("test_name") == test_name)))
@@ -200,9 +219,8 @@ def _replace_tests(lake: Lake, staged: DataFrame, tests: Sequence[str]) -> None:
 
 def _replace_test(lake: Lake, test_name: str, new_tables: dict[str, DataFrame]) -> None:
     """Replace every batch of one test, and nothing else."""
-    for table, df in new_tables.items():
-        write_partitioned(df.drop("test_name"), f"{lake.path(table)}/test_name={test_name}",
-                          _partitions(table)[1:], mode="overwrite")
+    _write_all(((df.drop("test_name"), f"{lake.path(table)}/test_name={test_name}", _partitions(table)[1:])
+                for table, df in new_tables.items()), mode="overwrite")
 
 
 def load_history(

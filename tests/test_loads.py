@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from threading import Barrier
 
 from probelake.plans import jobs, load, report
 from probelake.sources.lake import TABLES, Lake, read_legacy_batches, write_legacy_batches
@@ -56,3 +57,28 @@ def test_table_jobs_cover_every_test_and_batch(spark, data_dir):
     one = jobs.run_report_table(spark, folder, "tor", key.batch).collect()
     own = jobs.run_parse_measurements(spark, folder, "tor", key.batch).collect()
     assert own and {tuple(r) for r in one} == {(r.report_id, r.report_filename) for r in own} and {r.test_name for r in own} == {"tor"}
+
+
+def test_tables_are_written_at_the_same_time(spark, data_dir, monkeypatch):
+    tables, lake, write, order = InputTables(spark, f"{data_dir}/sf0.001"), jobs._lake(spark), load.write_partitioned, []
+
+    def meeting(n: int):
+        """A writer that waits until ``n`` tables are being written."""
+        barrier = Barrier(n)
+
+        def writer(df, path, *args, **options):
+            if not path.endswith("report_table") or n == len(TABLES):
+                barrier.wait(60)
+            write(df, path, *args, **options)
+            order.append(path.rpartition("/")[2])
+
+        return writer
+
+    monkeypatch.setattr(load, "write_partitioned", meeting(3))
+    load.load_history(tables, lake)
+    kept = {table: lake.read(table).where("test_name = 'tor'").checkpoint() for table in TABLES}
+    before = {table: rows(lake, table) for table in TABLES}
+    monkeypatch.setattr(load, "write_partitioned", meeting(2))
+    load.replace_tables(lake, kept, kept["test_table"].select(*load.BY).distinct())
+    assert {table: rows(lake, table) for table in TABLES} == before
+    assert order[-1] == "report_table" and len(order) == 6
