@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from probelake.config import TESTS, new_run_folder, prepare_session, work_root
 from probelake.operators.measurements import batch_records
 from probelake.operators.sinks import write_single_csv
+from probelake.operators.star import start_time_table
 from probelake.plans import load, report
 from probelake.schemas import FACT_COLUMNS
 from probelake.sources.lake import TABLES, Lake, legacy_pairs, make_folders, read_legacy_batches, scan_legacy
@@ -39,10 +40,14 @@ def run_repair_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows per (test, batch) that only one side has, compared whole and with repeats."""
+    """Rows per (test, batch) that only one side has, compared whole.
+
+    A load writes each expected row once, however often it is given; stored repeats count.
+    """
     columns = expected.columns
-    both = expected.withColumn("_n", F.lit(1)).unionByName(stored.select(*columns).withColumn("_n", F.lit(-1)))
-    off = both.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    both = expected.withColumn("_stored", F.lit(0)).unionByName(stored.select(*columns).withColumn("_stored", F.lit(1)))
+    given = F.max(1 - F.col("_stored"))
+    off = both.groupBy(*columns).agg((given - F.sum("_stored")).alias("_n")).where("_n != 0")
     return off.groupBy(*BY).agg(F.sum(F.greatest("_n", F.lit(0))).alias("missing"), F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("surplus"))
 
 
@@ -55,8 +60,11 @@ def audit_lake(tables: InputTables, lake: Lake, tests: Sequence[str] = TESTS) ->
     """
     work_root(tables.spark)
     records = batch_records(tables, tests).select(*BY, *FACT_COLUMNS, "report_filename").checkpoint()
+    # Facts and reports are made distinct by the comparison itself.
+    given = {"test_table": records.select(*BY, *FACT_COLUMNS), "start_time_table": start_time_table(records, BY),
+             "report_table": records.select(*BY, "report_id", "report_filename")}
     found = [_differences(expected, lake.read(table).where(F.col("test_name").isin(list(tests)))).select(
-        *BY, F.lit(table).alias("table_name"), "missing", "surplus") for table, expected in load.tables_of(records).items()]
+        *BY, F.lit(table).alias("table_name"), "missing", "surplus") for table, expected in given.items()]
     return found[0].unionByName(found[1]).unionByName(found[2])
 
 

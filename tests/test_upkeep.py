@@ -77,6 +77,14 @@ def test_audit_finds_what_to_rerun_and_changes_nothing(tables, scratch):
     assert upkeep.audit_lake(tables, lake).collect() == []
 
 
+def test_audit_compares_facts_in_one_exchange(tables, scratch):
+    lake = Lake(tables.spark, f"{scratch}/lake")
+    load.load_history(tables, lake)
+    plan = upkeep.audit_lake(tables, lake)._jdf.queryExecution().executedPlan().toString()
+    # One exchange of rows and one of counts for each table, and one more that makes times distinct.
+    assert plan.count("Exchange hashpartitioning") == 7
+
+
 @pytest.fixture()
 def old_lake(tables, scratch):
     """The lake of a full load, and a copy of it with one folder per batch."""
