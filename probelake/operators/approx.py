@@ -59,23 +59,27 @@ def heavy_networks(dm: DataFrame, min_share: float = 0.015) -> DataFrame:
     )
 
 
-def stratified_sample(dm: DataFrame, fraction: float = 0.01, seed: int = 42, strata: str = "probe_cc") -> DataFrame:
+def sample_key(seed: int = 42) -> Column:
+    """Pseudo-random 64-bit key of a record, a seeded hash of its whole content."""
+    return F.xxhash64(F.lit(seed), *[F.col(c) for c in BASE_NAMES], F.unhex(F.sha2("test_keys_json", 256))).alias("sample_key")
+
+
+def stratified_sample(dm: DataFrame, fraction: float = 0.01, strata: str = "probe_cc") -> DataFrame:
     """Exactly ``max(1, ceil(fraction * n))`` rows from each stratum of ``n`` rows.
 
-    Each row gets a pseudo-random 64-bit key from a seeded hash of its
-    content; a stratum keeps its rows with the smallest keys.  To avoid
+    ``dm`` has a ``sample_key`` for each row, as the function of that name gives it;
+    a stratum keeps its rows with the smallest keys.  To avoid
     ranking a large stratum in one task, rows are first filtered with a
     Bernoulli threshold a little above the target share, then ranked by
     counting rows in 65,536 key ranges (bounded per stratum) and ranking
     within a range.  A stratum that falls short is sampled again with all
     its rows.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in BASE_NAMES], F.col("test_keys_digest"))
     # stratum label that keeps NULL apart from every value
     label = F.concat(F.col(strata).isNull().cast("string"), F.coalesce(F.col(strata), F.lit("")))
     # the rows are read several times below; one reliable checkpoint in the
     # shared folder keeps them from being re-derived for every read
-    df = dm.select(*SAMPLE_COLUMNS, key.alias("_key"), label.alias("_s")).checkpoint(eager=True)
+    df = dm.select(*SAMPLE_COLUMNS, F.col("sample_key").alias("_key"), label.alias("_s")).checkpoint(eager=True)
     sizes = df.groupBy("_s").agg(F.count("*").alias("_n"))
     sizes = sizes.withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_n") * fraction)).cast("long"))
     # keep probability with head room of 4 standard deviations plus 16 rows

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from probelake.config import prepare_session
-from probelake.operators.measurements import distinct_measurements
+from probelake.operators.approx import SAMPLE_COLUMNS
+from probelake.operators.measurements import distinct_measurements, narrow_records
 from probelake.plans import jobs
 from probelake.sources.tables import InputTables
 
@@ -40,3 +41,11 @@ def test_report_plan(spark, data_dir):
 @pytest.mark.parametrize("job", [jobs.run_report_summary, jobs.run_probe_activity_trend, jobs.run_year_over_year_growth])
 def test_summaries_parse_once(spark, data_dir, job):
     assert _plan(job(spark, f"{data_dir}/sf0.001")).count("from_json(StructField(id,StringType") == 1
+
+
+def test_narrow_records_are_the_distinct_measurements(spark, data_dir):
+    prepare_session(spark)
+    tables = InputTables(spark, f"{data_dir}/odd")
+    narrow, whole = narrow_records(tables, SAMPLE_COLUMNS), distinct_measurements(tables)
+    assert not {"report_filename", "report_id", "test_keys_json"} & set(narrow.columns)
+    assert sorted(map(str, narrow.select(SAMPLE_COLUMNS).collect())) == sorted(map(str, whole.select(SAMPLE_COLUMNS).collect()))
